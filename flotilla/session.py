@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,21 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write stored tables, stream checkpoints and lineage cuts below it,
     so every executor can read what another wrote.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        root = tempfile.mkdtemp(prefix="flotilla-")
+        sc.setCheckpointDir(f"{root}/checkpoints")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor can reach")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root.rstrip('/')}/checkpoints")
     return root.rstrip("/")
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, tables_dir
+from compare import assert_same_rows, duck_for
+from conftest import tables_dir
 from flotilla.plans import fleet_quality as fq
 from flotilla.plans import fleet_quality_sql as sql
 
