@@ -7,7 +7,7 @@ paths the caller names, so every layer can live on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,26 +101,53 @@ def clustered_write(df: DataFrame, path: str, partition_col: str, sort_cols: lis
 def clustering_report(df: DataFrame, column: str) -> DataFrame:
     """How far a stored table's files overlap on ``column``.
 
-    Per file: row count and the least and greatest value of the column, then
+    Per file: row count, NULL count, least and greatest value, and
     ``overlapping_files``: how many other files' value ranges intersect its
-    range. Well clustered data has few overlaps, so a filter on the column
-    skips most files. The summary has one row per file, so the range self-join
-    runs over file summaries, never over table rows.
+    range. Well-clustered data has few overlaps, so a filter on the column
+    skips most files.
+
+    The table's rows are reduced to one summary row per file by a
+    distributed aggregate. Overlaps are then counted without pairing files:
+    of the N files with values, a file overlaps all others except those
+    starting after its end or ending before its start, and both counts come
+    from a running count over the sorted file bounds. That sweep runs over
+    file summaries (one row per file), never over table rows.
     """
     files = (df.select(F.col("_metadata.file_path").alias("file_path"), F.col(column).alias("v"))
                .groupBy("file_path")
                .agg(F.count(F.lit(1)).alias("row_count"),
-                    F.count("v").alias("non_null_count"),
+                    F.count_if(F.col("v").isNull()).alias("null_count"),
                     F.min("v").alias("min_value"), F.max("v").alias("max_value")))
-    a = files.alias("a")
-    b = files.select("file_path", "min_value", "max_value").alias("b")
-    overlaps = (a.join(b, (F.col("a.file_path") != F.col("b.file_path"))
-                       & (F.col("b.min_value") <= F.col("a.max_value"))
-                       & (F.col("b.max_value") >= F.col("a.min_value")), "left")
-                 .groupBy("a.file_path", "a.row_count", "a.non_null_count",
-                          "a.min_value", "a.max_value")
-                 .agg(F.count("b.file_path").alias("overlapping_files")))
-    return overlaps.select(
-        F.col("file_path"), F.lit(column).alias("column_name"), "row_count",
-        "non_null_count", F.col("min_value").cast("string").alias("min_value"),
-        F.col("max_value").cast("string").alias("max_value"), "overlapping_files")
+    ranged = files.where(F.col("min_value").isNotNull())
+    everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding,
+                                                      Window.unboundedFollowing)
+
+    def running(order_cols):
+        return Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding,
+                                                       Window.currentRow)
+
+    # starts strictly after each file's end: sweep downwards, queries before starts on ties
+    after = (ranged.select(F.col("min_value").alias("x"), F.lit(1).alias("kind"),
+                           F.lit(None).cast("string").alias("file_path"))
+             .unionByName(ranged.select(F.col("max_value").alias("x"), F.lit(0).alias("kind"),
+                                        "file_path"))
+             .withColumn("n", F.sum("kind").over(running([F.col("x").desc(), F.col("kind")])))
+             .where(F.col("kind") == 0).select("file_path", F.col("n").alias("starting_after")))
+    # ends strictly before each file's start: sweep upwards, queries before ends on ties
+    before = (ranged.select(F.col("max_value").alias("x"), F.lit(1).alias("kind"),
+                            F.lit(None).cast("string").alias("file_path"))
+              .unionByName(ranged.select(F.col("min_value").alias("x"), F.lit(0).alias("kind"),
+                                         "file_path"))
+              .withColumn("n", F.sum("kind").over(running([F.col("x").asc(), F.col("kind")])))
+              .where(F.col("kind") == 0).select("file_path", F.col("n").alias("ending_before")))
+    overlaps = (ranged.withColumn("files_with_values", F.count(F.lit(1)).over(everything))
+                      .join(after, "file_path").join(before, "file_path")
+                      .select("file_path", (F.col("files_with_values") - 1 - F.col("starting_after")
+                                            - F.col("ending_before")).alias("overlapping_files")))
+    return (files.join(overlaps, "file_path", "left")
+                 .select("file_path", F.lit(column).alias("column_name"), "row_count",
+                         F.col("null_count").cast("long"),
+                         F.col("min_value").cast("string").alias("min_value"),
+                         F.col("max_value").cast("string").alias("max_value"),
+                         F.coalesce("overlapping_files", F.lit(0)).cast("long")
+                         .alias("overlapping_files")))
