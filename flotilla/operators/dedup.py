@@ -1,50 +1,48 @@
 """Keep one row per business key.
 
-The latest version of a key is chosen by an ordered list of columns, each
-compared greatest first with NULL last. The choice is written as an
-aggregate, ``max(struct(order columns..., payload...))`` per key, rather than
-a window: Spark pre-aggregates it on the map side, so a key that holds a third
-of all rows is reduced to one row per input partition before the shuffle, and
-no task ever has to hold or sort a whole hot key. Comparing structs field by
-field with NULL below every value gives exactly "greatest first, NULL last";
-the payload fields after the order columns only decide between rows that tie
-on every order column, which makes the result deterministic.
-
-Rows whose key is NULL are not a key: they bypass the aggregate (where they
-would all land in one group) and are passed through unchanged.
+The latest version of a key is the first row when ordered by a list of
+columns, each greatest first with NULL last. It is written as
+``row_number() = 1`` over a window partitioned by the key, which Spark plans
+as a partial top-1 per key before the shuffle and a final one after it
+(``WindowGroupLimit``). So:
+
+* a key holding a third of all rows is cut to one row per input task
+  before anything moves, and no task ever holds a whole hot key;
+* columns that later steps do not read are pruned from the scan and the
+  shuffle (an aggregate over a struct of all columns would carry them all).
+
+Rows whose key is NULL are not versions of anything and all pass through.
+Each gets a unique salt, so they stay spread over tasks instead of forming
+one giant NULL group, and each is its own window partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str | Column, order_cols: list[str],
-                   key_name: str = "_key") -> DataFrame:
+                   tie_break: list[str] | None = None, keep_null_keys: bool = True) -> DataFrame:
     """One row per non-NULL ``key``: the greatest by ``order_cols`` (NULL last).
 
-    ``key`` may be an expression (for example a trimmed id); rows where it is
-    NULL all pass through. The output has the columns of ``df`` in order.
+    ``key`` may be an expression (for example a trimmed id). ``tie_break``
+    columns, also greatest first, decide between rows that tie on every
+    order column; leave it empty when such rows are copies. Rows with a NULL
+    key pass through when ``keep_null_keys``, else they are dropped. The
+    output has the columns of ``df`` in order.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     columns = df.columns
-    payload = [c for c in columns if c not in order_cols]
-    keyed = df.withColumn(key_name, key_col)
-    winners = (keyed.where(F.col(key_name).isNotNull())
-               .groupBy(key_name)
-               .agg(F.max(F.struct(*[F.col(c) for c in order_cols + payload])).alias("_w"))
-               .select(*[F.col(f"_w.{c}").alias(c) for c in columns]))
-    unkeyed = keyed.where(F.col(key_name).isNull()).select(*columns)
-    return winners.unionByName(unkeyed)
-
-
-def latest_flag_per_key(df: DataFrame, key: str | Column, order_cols: list[str]) -> DataFrame:
-    """The winning row per non-NULL key, as :func:`latest_per_key`, without pass-through rows."""
-    key_col = F.col(key) if isinstance(key, str) else key
-    columns = df.columns
-    payload = [c for c in columns if c not in order_cols]
-    return (df.withColumn("_key", key_col).where(F.col("_key").isNotNull())
-              .groupBy("_key")
-              .agg(F.max(F.struct(*[F.col(c) for c in order_cols + payload])).alias("_w"))
-              .select(F.col("_key"), *[F.col(f"_w.{c}").alias(c) for c in columns]))
+    keyed = df.withColumn("_key", key_col)
+    if keep_null_keys:
+        salt = F.when(F.col("_key").isNull(), F.monotonically_increasing_id()).otherwise(F.lit(0))
+    else:
+        keyed = keyed.where(F.col("_key").isNotNull())
+        salt = F.lit(0)
+    keyed = keyed.withColumn("_salt", salt)
+    order = [F.col(c).desc_nulls_last() for c in order_cols + list(tie_break or [])]
+    window = Window.partitionBy("_key", "_salt").orderBy(*order)
+    return (keyed.withColumn("_rn", F.row_number().over(window))
+                 .where(F.col("_rn") == 1)
+                 .select(*columns))

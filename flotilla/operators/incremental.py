@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flotilla.operators.dedup import latest_flag_per_key
+from flotilla.operators.dedup import latest_per_key
 
 FIRST_MARK = dt.datetime(1900, 1, 1)
 
@@ -47,9 +47,13 @@ def incremental_filter(source: DataFrame, target: DataFrame | None, cursor: str,
     return source.where(cond)
 
 
-def latest_change_per_key(changes: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """One change per key: greatest by ``order_cols``, NULL last; identical copies count once."""
-    return latest_flag_per_key(changes, key, order_cols).drop("_key")
+def latest_change_per_key(changes: DataFrame, key: str, order_cols: list[str],
+                          tie_break: list[str] | None = None) -> DataFrame:
+    """One change per non-NULL key: greatest by ``order_cols`` then ``tie_break``, NULL last.
+
+    Identical copies count once.
+    """
+    return latest_per_key(changes, key, order_cols, tie_break, keep_null_keys=False)
 
 
 def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

@@ -77,8 +77,10 @@ def stg_road_assistance(landing: DataFrame) -> DataFrame:
 
     The surviving version of an id has the latest ``ingested_at``, then
     ``source_file``, ``source_row_number`` and ``row_hash`` (greatest first,
-    NULL last). Rows with a NULL id all pass through. Values outside the
-    accepted domains are kept; the quality suite reports them.
+    NULL last); rows equal in file and row number are copies of one loaded
+    line, so no further tie-break is needed. Rows with a NULL id all pass
+    through. Values outside the accepted domains are kept; the quality suite
+    reports them.
     """
     return _stage_landing(landing, ROAD_BUSINESS, "auxilio_id")
 

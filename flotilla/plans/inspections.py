@@ -28,6 +28,7 @@ YEAR_END = dt.datetime(2025, 1, 1)
 # Rows tied on all five are decided by the greatest remaining columns
 # (client_id, inspector_id, scheduled_at), NULL last, so reruns agree.
 CHANGE_ORDER = ["changed_at", "completed_at", "started_at", "status", "metadata"]
+CHANGE_TIE_BREAK = ["client_id", "inspector_id", "scheduled_at"]
 # Largest client table shipped whole to every task.
 CLIENT_BROADCAST_ROWS = 2_000_000
 
@@ -131,7 +132,7 @@ def incremental_select(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def incremental_missed_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Inspections whose latest change a completion-time cursor would miss, with the reason."""
-    latest = latest_change_per_key(changes, "inspection_id", CHANGE_ORDER)
+    latest = latest_change_per_key(changes, "inspection_id", CHANGE_ORDER, CHANGE_TIE_BREAK)
     mark = high_water_mark(target, "completed_at")
     reason = (F.when(F.col("completed_at").isNull(), F.lit("null_cursor"))
                .when(F.col("completed_at") < mark, F.lit("before_cursor")))
@@ -154,9 +155,10 @@ def refresh_inspections_mart(source: DataFrame, target: DataFrame | None,
     selected = incremental_filter(source, target, "completed_at", lookback_days,
                                   include_null_cursor)
     if "changed_at" in selected.columns:
-        selected = latest_change_per_key(selected, "inspection_id", CHANGE_ORDER)
+        selected = latest_change_per_key(selected, "inspection_id", CHANGE_ORDER, CHANGE_TIE_BREAK)
     else:
-        selected = latest_change_per_key(selected, "inspection_id", CHANGE_ORDER[1:])
+        selected = latest_change_per_key(selected, "inspection_id", CHANGE_ORDER[1:],
+                                         CHANGE_TIE_BREAK)
     return merge_upsert(target, fct_inspections_projection(selected), "inspection_id")
 
 
@@ -166,7 +168,7 @@ def inspection_change_merge(target: DataFrame, changes: DataFrame) -> DataFrame:
     The winning change per key (newest ``changed_at``, then the other order
     columns) replaces the stored row; keys without a change are unchanged.
     """
-    latest = latest_change_per_key(changes, "inspection_id", CHANGE_ORDER)
+    latest = latest_change_per_key(changes, "inspection_id", CHANGE_ORDER, CHANGE_TIE_BREAK)
     return merge_upsert(fct_inspections_projection(target),
                         fct_inspections_projection(latest), "inspection_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flotilla.operators.incremental import latest_change_per_key, merge_upsert
 from flotilla.plans.fleet_ingest import ingest_deliveries
-from flotilla.plans.inspections import CHANGE_ORDER
+from flotilla.plans.inspections import CHANGE_ORDER, CHANGE_TIE_BREAK
 from flotilla.schemas import INSPECTION_COLUMNS
 from flotilla.sources import delivery as dv
 from flotilla.sources.tables import path_exists
@@ -32,9 +32,11 @@ def upsert_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     changed), so a change older than the one already applied loses the
     comparison and leaves the row as it is.
     """
-    batch = latest_change_per_key(changes.select(*STORED_COLUMNS), "inspection_id", CHANGE_ORDER)
+    batch = latest_change_per_key(changes.select(*STORED_COLUMNS), "inspection_id", CHANGE_ORDER,
+                                  CHANGE_TIE_BREAK)
     touched = current.join(batch.select("inspection_id"), "inspection_id", "left_semi")
-    winners = latest_change_per_key(touched.unionByName(batch), "inspection_id", CHANGE_ORDER)
+    winners = latest_change_per_key(touched.unionByName(batch), "inspection_id", CHANGE_ORDER,
+                                    CHANGE_TIE_BREAK)
     return merge_upsert(current, winners, "inspection_id")
 
 
