@@ -137,9 +137,30 @@ def build_models(road_landing: DataFrame, rentals_landing: DataFrame,
     }
 
 
-def store_models(models: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write every model under ``root`` and return scans of the stored tables."""
-    return {name: materialize_table(df, f"{root}/{name}") for name, df in models.items()}
+def store_models(road_landing: DataFrame, rentals_landing: DataFrame, geo: DataFrame,
+                 root: str) -> dict[str, DataFrame]:
+    """Build and write every model under ``root``, each from its stored predecessor.
+
+    Staging is computed once per dataset; the enriched and mart layers read
+    the stored staging tables. Returns scans of the stored tables.
+    """
+    def store(name, df):
+        return materialize_table(df, f"{root}/{name}")
+
+    geo_stg = store("stg_geo_distribution", fm.stg_geo_distribution(geo))
+    stg_ra = store("stg_road_assistance", fm.stg_road_assistance(road_landing))
+    stg_al = store("stg_rentals", fm.stg_rentals(rentals_landing))
+    int_ra = store("int_road_assistance_enriched", fm.int_road_assistance_enriched(stg_ra, geo_stg))
+    int_al = store("int_rentals_enriched", fm.int_rentals_enriched(stg_al, geo_stg))
+    return {
+        "stg_geo_distribution": geo_stg,
+        "stg_road_assistance": stg_ra,
+        "stg_rentals": stg_al,
+        "int_road_assistance_enriched": int_ra,
+        "int_rentals_enriched": int_al,
+        "fct_road_assistance": store("fct_road_assistance", fm.fct_road_assistance(int_ra)),
+        "fct_rentals": store("fct_rentals", fm.fct_rentals(int_al)),
+    }
 
 
 def not_null_violations(fct: DataFrame, columns: list[str] = FCT_ROAD_NOT_NULL) -> DataFrame:
@@ -254,7 +275,7 @@ def relationships_violations_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the models, then evaluate the declared tests on the stored tables."""
-    stored = store_models(_models(spark, tables_dir), new_run_dir(spark, "models"))
+    stored = store_models(*_landing(spark, tables_dir), new_run_dir(spark, "models"))
     return quality_suite(stored)
 
 
@@ -262,7 +283,7 @@ def quality_alerts_job(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                        alerts_path: str | None = None) -> DataFrame:
     """Run the suite and the delivery check, append the alerts to the audit table, return them."""
     run = new_run_dir(spark, "quality")
-    stored = store_models(_models(spark, tables_dir), f"{run}/models")
+    stored = store_models(*_landing(spark, tables_dir), f"{run}/models")
     alerts = quality_alerts(quality_suite(stored), missing_submissions_job(spark, tables_dir, as_of),
                             as_of)
     alerts_path = alerts_path or f"{run}/audit/quality_alerts"

@@ -109,8 +109,7 @@ def daily_run(files: DataFrame, manifest: DataFrame, road_landing: DataFrame,
         landed[dataset] = (before.unionByName(spark.read.parquet(path).select(*cols))
                            if path_exists(spark, path) else before)
     history = manifest.unionByName(dv.manifest_rows(load))
-    models = fq.store_models(fq.build_models(landed["road_assistance"], landed["rentals"], geo),
-                             f"{root}/models")
+    models = fq.store_models(landed["road_assistance"], landed["rentals"], geo, f"{root}/models")
     alerts = fq.quality_alerts(fq.quality_suite(models),
                                fq.missing_submissions(expected, history, as_of), as_of)
     alerts_path = f"{root}/audit/quality_alerts"
