@@ -6,9 +6,15 @@ stored one, the operator emits a retraction of the old version's values
 (sign -1) and the new version's values (sign +1); downstream aggregates
 add the signed rows, so a resend moves its counts instead of adding to them.
 
-Rows with a NULL id are not versions of anything: each one counts once. They
-are keyed to one of ``NULL_BUCKETS`` salted groups so that they are spread
-over tasks instead of piling into one group, and pass through with sign +1.
+Ids are hashed into ``BUCKETS`` groups and each group keeps a map from id to
+version (``transformWithStateInPandas`` with a map state, one state-store
+entry per id). The Python handler then runs once per bucket and micro-batch
+instead of once per id: the batch's winner per id is picked with one sort of
+the bucket's rows, and only those winners are looked up in state.
+
+Rows with a NULL id are not versions of anything: each one counts once, is
+never stored, and passes through with sign +1. They are spread over the
+buckets by a hash of their order columns, so they never pile into one task.
 """
 
 from __future__ import annotations
@@ -18,22 +24,75 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-NULL_BUCKETS = 64
-NULL_PREFIX = "\u0000null-"
+BUCKETS = 1024
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _clean(v):
     """Python value of a pandas cell: NULL markers become None, numpy ints become int."""
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
-    return int(v) if hasattr(v, "dtype") and v.dtype.kind in "iu" else v
+    return int(v) if hasattr(v, "dtype") and v.dtype.kind in "iuf" else v
 
 
 def _order_key(values) -> tuple:
     # greatest first with NULL lowest: a present value beats NULL
-    return tuple((0, 0) if v is None else (1, v) for v in map(_clean, values))
+    return tuple((0, 0) if v is None else (1, v) for v in values)
+
+
+class _LatestVersion(StatefulProcessor):
+    """Per bucket: keep id -> (order..., values...) and emit signed value rows."""
+
+    def __init__(self, n_order: int, n_values: int, state_schema: str) -> None:
+        # columns reach the handler as id, o0..o{n-1}, v0..v{m-1}
+        self.order_cols = [f"o{i}" for i in range(n_order)]
+        self.value_cols = [f"v{i}" for i in range(n_values)]
+        self.state_schema = state_schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.versions = handle.getMapState("versions", "id string", self.state_schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        values = self.value_cols
+        out = [pdf.loc[pdf["id"].isna(), values].assign(sign=1)]
+        keyed = pdf[pdf["id"].notna()]
+        if len(keyed):
+            # the batch's winner per id: greatest order tuple, NULL last
+            winners = (keyed.sort_values(self.order_cols, ascending=False, na_position="last",
+                                         kind="stable")
+                            .drop_duplicates("id", keep="first"))
+            n_order = len(self.order_cols)
+            emitted = []
+            for rec in winners[["id"] + self.order_cols + values].itertuples(index=False,
+                                                                            name=None):
+                new = tuple(_clean(v) for v in rec[1:])
+                old = self.versions.getValue((rec[0],))
+                if old is not None:
+                    if _order_key(new[:n_order]) <= _order_key(old[:n_order]):
+                        continue
+                    emitted.append(list(old[n_order:]) + [-1])
+                emitted.append(list(new[n_order:]) + [1])
+                self.versions.updateValue((rec[0],), new)
+            if emitted:
+                out.append(pd.DataFrame(emitted, columns=values + ["sign"]))
+        result = pd.concat(out, ignore_index=True)
+        if len(result):
+            result["sign"] = result["sign"].astype("int32")
+            yield result
+
+    def close(self) -> None:
+        pass
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keyed-state streams need the RocksDB state store; choose it unless already chosen."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
 def latest_version_deltas(stream: DataFrame, key: Column, order_cols: list[str],
@@ -43,45 +102,21 @@ def latest_version_deltas(stream: DataFrame, key: Column, order_cols: list[str],
     ``order_cols`` must be long or string columns; ``value_cols`` string
     columns. Convert dates, timestamps and decimals to text or numbers first.
     """
-    salted = F.coalesce(key, F.concat(F.lit(NULL_PREFIX), F.pmod(
-        F.hash(*[F.col(c) for c in order_cols]), F.lit(NULL_BUCKETS)).cast("string")))
-    keyed = stream.select(salted.alias("_id"), *order_cols, *value_cols)
-    n_order = len(order_cols)
-    value_schema = ", ".join(f"{c} string" for c in value_cols)
+    use_rocksdb_state(stream.sparkSession)
+    bucket = F.pmod(F.coalesce(F.hash(key), F.hash(*[F.col(c) for c in order_cols])),
+                    F.lit(BUCKETS))
+    # plain positional names: the Python side does not keep names that start with "_"
+    keyed = stream.select(bucket.alias("bucket"), key.alias("id"),
+                          *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
+                          *[F.col(c).alias(f"v{i}") for i, c in enumerate(value_cols)])
     order_types = {f.name: f.dataType.simpleString() for f in stream.schema.fields
                    if f.name in order_cols}
     state_schema = ", ".join(
         [f"o{i} {'long' if order_types[c] in ('bigint', 'int') else 'string'}"
-         for i, c in enumerate(order_cols)] + [f"v_{c} string" for c in value_cols])
-    out_schema = f"{value_schema}, sign int"
-    long_order = [c for c in order_cols if order_types[c] in ("bigint", "int")]
-
-    def step(key_tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        for c in long_order:
-            rows[c] = rows[c].astype("Int64")
-        if str(key_tuple[0]).startswith(NULL_PREFIX):
-            out = rows[value_cols].copy()
-            out["sign"] = 1
-            yield out
-            return
-        best = None
-        best_key = None
-        for rec in rows[order_cols + value_cols].itertuples(index=False, name=None):
-            k = _order_key(rec[:n_order])
-            if best_key is None or k > best_key:
-                best, best_key = rec, k
-        emitted = []
-        if state.exists:
-            old = state.get
-            old_order, old_values = old[:n_order], old[n_order:]
-            if best_key <= _order_key(old_order):
-                return
-            emitted.append(list(old_values) + [-1])
-        emitted.append([_clean(v) for v in best[n_order:]] + [1])
-        state.update(tuple(_clean(v) for v in best))
-        yield pd.DataFrame(emitted, columns=value_cols + ["sign"])
-
-    return keyed.groupBy("_id").applyInPandasWithState(
-        step, outputStructType=out_schema, stateStructType=state_schema,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+         for i, c in enumerate(order_cols)] + [f"v{i} string" for i in range(len(value_cols))])
+    out_schema = ", ".join(f"v{i} string" for i in range(len(value_cols))) + ", sign int"
+    processor = _LatestVersion(len(order_cols), len(value_cols), state_schema)
+    signed = keyed.groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=out_schema, outputMode="Update",
+        timeMode="None")
+    return signed.select(*[F.col(f"v{i}").alias(c) for i, c in enumerate(value_cols)], "sign")
