@@ -2,7 +2,8 @@
 
 They answer: which loads lost rows, which deliveries came in short, what
 happened to each file date, which file contents were loaded more than once,
-which files' rows landed twice and which events were resent with changes.
+which files' rows landed twice, which events were resent with changes and
+which events arrived in a later week's file than their own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from flotilla.functions.columns import count_where, trim_spaces
 from flotilla.sources.tables import read_table
 
 LANDING_ORDER = ["ingested_at", "source_file", "source_row_number", "row_hash"]
+# The week date a delivery file's name carries: <dataset>_<yyyyMMdd>_v<n>.csv
+FILE_DATE_PATTERN = r"_([0-9]{8})_v[0-9]+\.csv$"
 
 
 def reconcile_row_counts(manifest: DataFrame) -> DataFrame:
@@ -138,6 +141,41 @@ def rental_resend_changes(landing: DataFrame) -> DataFrame:
                      F.col("_w.costo").alias("latest_costo")])
 
 
+def file_week(source_file: str | F.Column) -> F.Column:
+    """Monday of the week named in a delivery file's name; NULL if it names no valid date."""
+    c = F.col(source_file) if isinstance(source_file, str) else source_file
+    day = F.try_to_date(F.nullif(F.regexp_extract(c, FILE_DATE_PATTERN, 1), F.lit("")),
+                        "yyyyMMdd")
+    return F.trunc(day, "week")
+
+
+def late_arrivals(landing: DataFrame) -> DataFrame:
+    """Per landing file: rows, rows whose event week is before the file's week, and the delay.
+
+    A weekly file normally carries the events of its own week (Monday to
+    Sunday); an event from an earlier week is late by the whole weeks
+    between the two Mondays. Events dated after the file's week are
+    counted apart as ``future_rows``. A row without an event date, or in a
+    file whose name names no week, is neither. Copies of one file row
+    count once. Copies are collapsed on (file, row number), which spreads
+    a large file over many tasks; the per-file counts then aggregate
+    map-side.
+    """
+    rows = (landing.select("source_file", "source_row_number", "fecha_auxilio")
+                   .dropDuplicates(["source_file", "source_row_number"]))
+    weeks = F.floor(F.datediff(file_week("source_file"), F.trunc("fecha_auxilio", "week")) / 7)
+    per_row = rows.select("source_file", weeks.cast("int").alias("weeks_late"))
+    late = F.col("weeks_late") >= 1
+    return (per_row.groupBy("source_file")
+                   .agg(F.count(F.lit(1)).alias("total_rows"),
+                        count_where(late).alias("late_rows"),
+                        F.max(F.when(late, F.col("weeks_late"))).alias("max_weeks_late"),
+                        count_where(F.col("weeks_late") < 0).alias("future_rows"))
+                   .select("source_file", file_week("source_file").alias("file_week"),
+                           "total_rows", "late_rows", "max_weeks_late", "future_rows")
+                   .orderBy(F.col("file_week").asc_nulls_last(), "source_file"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 # ---------------------------------------------------------------------------
@@ -170,3 +208,7 @@ def assistance_resend_changes_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def rental_resend_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rental_resend_changes(read_table(spark, tables_dir, "rentals_landing"))
+
+
+def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_arrivals(read_table(spark, tables_dir, "road_assistance_landing"))

@@ -79,3 +79,28 @@ g AS (SELECT key, count(DISTINCT row_hash) AS versions, count(DISTINCT source_fi
 SELECT g.key AS alquiler_id, g.versions, g.files, g.cost_changed, w.latest_costo
 FROM g JOIN w USING (key) WHERE g.versions >= 2 AND g.files >= 2
 """
+
+# Per assistance landing file: rows, rows of an earlier week than the file's, the largest
+# delay in weeks and rows dated after the file's week; copies of a file row count once.
+LATE_ARRIVALS_SQL = r"""
+WITH rows AS (
+    SELECT DISTINCT source_file, source_row_number, fecha_auxilio FROM road_assistance_landing),
+weeks AS (
+    SELECT source_file,
+           CAST(date_trunc('week', CAST(try_strptime(nullif(regexp_extract(
+               source_file, '_([0-9]{8})_v[0-9]+\.csv$', 1), ''), '%Y%m%d') AS DATE)) AS DATE)
+               AS file_week,
+           fecha_auxilio
+    FROM rows),
+per_row AS (
+    SELECT source_file, file_week,
+           CAST(floor(date_diff('day', CAST(date_trunc('week', fecha_auxilio) AS DATE),
+                                file_week) / 7) AS INTEGER) AS weeks_late
+    FROM weeks)
+SELECT source_file, any_value(file_week) AS file_week, count(*) AS total_rows,
+       count(*) FILTER (WHERE weeks_late >= 1) AS late_rows,
+       max(weeks_late) FILTER (WHERE weeks_late >= 1) AS max_weeks_late,
+       count(*) FILTER (WHERE weeks_late < 0) AS future_rows
+FROM per_row GROUP BY source_file
+ORDER BY file_week NULLS LAST, source_file
+"""

@@ -20,7 +20,7 @@ from flotilla.functions.columns import month_start, normalize_code, trim_spaces
 from flotilla.operators.dedup import latest_per_key
 from flotilla.operators.enrich import enrich
 from flotilla.session import new_run_dir
-from flotilla.sources.tables import materialize_table, read_table
+from flotilla.sources.tables import materialize_table, materialize_view, read_table
 
 GEO_COLUMNS = ["territory", "logistic_operator", "inspection_site"]
 LANDING_ORDER = ["ingested_at", "source_file", "source_row_number", "row_hash"]
@@ -188,6 +188,22 @@ def stg_rentals_job(spark: SparkSession, tables_dir: str,
     return materialize_table(stg, out_path)
 
 
+def int_road_assistance_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish staged assistance rows with centre geography as a view that stores nothing."""
+    enriched = int_road_assistance_enriched(
+        stg_road_assistance(read_table(spark, tables_dir, "road_assistance_landing")),
+        stg_geo_distribution(read_table(spark, tables_dir, "geo_distribution")))
+    return materialize_view(enriched, "int_road_assistance_enriched")
+
+
+def int_rentals_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish staged rentals with centre geography and rental days as a view."""
+    enriched = int_rentals_enriched(
+        stg_rentals(read_table(spark, tables_dir, "rentals_landing")),
+        stg_geo_distribution(read_table(spark, tables_dir, "geo_distribution")))
+    return materialize_view(enriched, "int_rentals_enriched")
+
+
 def agg_rentals_monthly_job(spark: SparkSession, tables_dir: str,
                             out_path: str | None = None) -> DataFrame:
     """Build the monthly rentals aggregate from landing and overwrite the aggregate table."""

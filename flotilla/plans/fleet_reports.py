@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flotilla.functions.columns import count_where, month_start
+from flotilla.functions.columns import count_where, month_start, normalize_code
 from flotilla.operators.trend import period_trend
 from flotilla.plans.fleet_models import (
     rentals_mart_from_tables, road_assistance_mart_from_tables)
-from flotilla.schemas import NO_OPERATOR, NO_REASON, NO_TERRITORY, NO_VEHICLE_TYPE
+from flotilla.schemas import (
+    NO_OPERATOR, NO_REASON, NO_SUPPLIER, NO_TERRITORY, NO_VEHICLE_TYPE)
 
 TREND_COLUMNS = ["monthly_cost_cop", "accumulated_cost_cop",
                  "variation_vs_previous_month_cop", "variation_vs_previous_month_pct"]
@@ -77,6 +78,27 @@ def rentals_by_vehicle_type(fct: DataFrame) -> DataFrame:
     return _count_by_label(fct, "tipo_vehiculo", NO_VEHICLE_TYPE, "vehicle_type")
 
 
+def rental_cost_by_supplier(fct: DataFrame) -> DataFrame:
+    """Monthly rentals, cost and mean rental days per supplier, to compare partners.
+
+    The supplier code is trimmed and upper-cased, so a code sent in lower
+    case joins its upper-case spelling; NULL or blank reads
+    ``Sin proveedor informado``. The whole cost of a rental falls in its
+    start month, as in the cost trend. The mean of days skips rentals with
+    no end date or an end before the start.
+    """
+    supplier = normalize_code("proveedor")
+    days = F.col("dias_alquiler")
+    return (fct.where(F.col("fecha_inicio").isNotNull())
+               .groupBy(month_start("fecha_inicio").alias("rental_month"),
+                        F.coalesce(F.nullif(supplier, F.lit("")), F.lit(NO_SUPPLIER))
+                        .alias("supplier"))
+               .agg(F.count(F.lit(1)).alias("total_rentals"),
+                    F.sum("costo").cast("decimal(38,2)").alias("total_cost_cop"),
+                    F.avg(F.when(days >= 0, days)).alias("avg_rental_days"))
+               .orderBy(F.col("rental_month").asc_nulls_last(), F.col("supplier").asc_nulls_last()))
+
+
 def net_assistance_by_month_cedi(fct: DataFrame) -> DataFrame:
     """Net, cancelled and total assistance events by month, centre, territory and operator.
 
@@ -179,6 +201,10 @@ def rentals_by_vehicle_type_job(spark: SparkSession, tables_dir: str) -> DataFra
     return rentals_by_vehicle_type(rentals_mart_from_tables(spark, tables_dir))
 
 
+def rental_cost_by_supplier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rental_cost_by_supplier(rentals_mart_from_tables(spark, tables_dir))
+
+
 def net_assistance_by_month_cedi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net_assistance_by_month_cedi(road_assistance_mart_from_tables(spark, tables_dir))
 

@@ -101,6 +101,21 @@ FCT_ROAD_ASSISTANCE_SQL = "WITH " + FCT_ROAD_CTE + " SELECT * FROM fct_ra"
 
 FCT_RENTALS_SQL = "WITH " + FCT_RENTALS_CTE + " SELECT * FROM fct_al"
 
+INT_ROAD_ASSISTANCE_ENRICHED_SQL = "WITH " + STG_GEO_CTE + "," + STG_ROAD_CTE + """
+SELECT s.cedi, s.auxilio_id, s.placa, s.tipo_vehiculo, s.fecha_auxilio, s.motivo,
+       s.tiempo_atencion, s.estado, s.batch_id, s.source_file, s.ingested_at,
+       g.territory, g.logistic_operator, g.inspection_site
+FROM stg_ra s LEFT JOIN stg_geo g ON s.cedi = g.cedi
+"""
+
+INT_RENTALS_ENRICHED_SQL = "WITH " + STG_GEO_CTE + "," + STG_RENTALS_CTE + """
+SELECT s.cedi, s.alquiler_id, s.tipo_vehiculo, s.motivo_alquiler, s.fecha_inicio, s.fecha_fin,
+       s.costo, s.proveedor, s.batch_id, s.source_file, s.ingested_at,
+       g.territory, g.logistic_operator, g.inspection_site,
+       CAST(s.fecha_fin - s.fecha_inicio AS INTEGER) AS dias_alquiler
+FROM stg_al s LEFT JOIN stg_geo g ON s.cedi = g.cedi
+"""
+
 AGG_RENTALS_MONTHLY_SQL = "WITH " + FCT_RENTALS_CTE + """
 SELECT CAST(date_trunc('month', fecha_inicio) AS DATE) AS rental_month, territory, cedi,
        tipo_vehiculo, motivo_alquiler, count(*) AS total_rentals,
@@ -166,6 +181,16 @@ SELECT coalesce(tipo_vehiculo, 'Sin tipo informado') AS vehicle_type,
 FROM fct_al GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
+# Monthly rentals, cost and mean non-negative rental days per upper-cased supplier.
+RENTAL_COST_BY_SUPPLIER_SQL = "WITH " + FCT_RENTALS_CTE + """
+SELECT CAST(date_trunc('month', fecha_inicio) AS DATE) AS rental_month,
+       coalesce(nullif(upper(trim(proveedor, ' ')), ''), 'Sin proveedor informado') AS supplier,
+       count(*) AS total_rentals, CAST(sum(costo) AS DECIMAL(38,2)) AS total_cost_cop,
+       avg(dias_alquiler) FILTER (WHERE dias_alquiler >= 0) AS avg_rental_days
+FROM fct_al WHERE fecha_inicio IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 NET_ASSISTANCE_BY_MONTH_CEDI_SQL = "WITH " + FCT_ROAD_CTE + """
 SELECT CAST(date_trunc('month', fecha_auxilio) AS DATE) AS assistance_month, cedi,
        coalesce(territory, 'Sin territorio') AS territory,

@@ -99,6 +99,26 @@ def inspection_monthly_metrics(inspections: DataFrame, clients: DataFrame,
                            F.col("inspection_type").asc_nulls_last()))
 
 
+def inspector_workload(inspections: DataFrame) -> DataFrame:
+    """Completed inspections and mean minutes per inspector and completion month, all time.
+
+    Every inspection with status exactly ``completed`` and a completion time
+    counts; the mean covers those that also have a start time not after
+    the end, measured in minute boundaries crossed as in the monthly
+    metrics. Inspections with no inspector form their own NULL row, so
+    unassigned work stays visible. Partial aggregation keeps a busy
+    inspector from landing in one task.
+    """
+    done = inspections.where((F.col("status") == "completed") & F.col("completed_at").isNotNull())
+    timed = F.col("started_at").isNotNull() & (F.col("completed_at") >= F.col("started_at"))
+    return (done.groupBy("inspector_id", month_start("completed_at").alias("inspection_month"))
+                .agg(F.count(F.lit(1)).alias("total_completed_inspections"),
+                     F.avg(F.when(timed, minutes_crossed("started_at", "completed_at")))
+                     .alias("avg_duration_minutes"))
+                .orderBy(F.col("inspection_month").asc_nulls_last(),
+                         F.col("inspector_id").asc_nulls_last()))
+
+
 def top_clients_by_failure_rate(inspections: DataFrame, clients: DataFrame, k: int = 3,
                                 start=YEAR_START, end=YEAR_END) -> DataFrame:
     """The ``k`` clients with the highest share of failed inspections scheduled in the period.
@@ -203,6 +223,10 @@ def inspection_monthly_metrics_job(spark: SparkSession, tables_dir: str) -> Data
     return inspection_monthly_metrics(_ins(spark, tables_dir), _clients_table(spark, tables_dir))
 
 
+def inspector_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inspector_workload(_ins(spark, tables_dir))
+
+
 def top_clients_by_failure_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_clients_by_failure_rate(_ins(spark, tables_dir), _clients_table(spark, tables_dir))
 

@@ -46,6 +46,19 @@ GROUP BY 1, 2, 3, 4
 ORDER BY 3, 2, 4
 """
 
+# Completed inspections per inspector and completion month; mean over well-timed ones.
+INSPECTOR_WORKLOAD_SQL = """
+SELECT inspector_id, CAST(date_trunc('month', completed_at) AS DATE) AS inspection_month,
+       count(*) AS total_completed_inspections,
+       avg(datediff('minute', started_at, completed_at))
+           FILTER (WHERE started_at IS NOT NULL AND completed_at >= started_at)
+           AS avg_duration_minutes
+FROM inspections
+WHERE status = 'completed' AND completed_at IS NOT NULL
+GROUP BY 1, 2
+ORDER BY 2, 1
+"""
+
 TOP_CLIENTS_BY_FAILURE_RATE_SQL = f"""
 WITH per_client AS (
     SELECT c.client_id, c.company_name, count(*) AS total_inspections,

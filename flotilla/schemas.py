@@ -25,6 +25,7 @@ NO_TERRITORY = "Sin territorio"
 NO_OPERATOR = "Sin operador"
 NO_REASON = "Sin motivo informado"
 NO_VEHICLE_TYPE = "Sin tipo informado"
+NO_SUPPLIER = "Sin proveedor informado"
 UNKNOWN_INSPECTION_TYPE = "unknown"
 
 LINEAGE_FIELDS = [

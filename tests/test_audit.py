@@ -19,6 +19,7 @@ CASES = [
     (audit.double_loaded_rows_job, sql.DOUBLE_LOADED_ROWS_SQL),
     (audit.assistance_resend_changes_job, sql.ASSISTANCE_RESEND_CHANGES_SQL),
     (audit.rental_resend_changes_job, sql.RENTAL_RESEND_CHANGES_SQL),
+    (audit.late_arrivals_job, sql.LATE_ARRIVALS_SQL),
 ]
 
 
@@ -27,3 +28,27 @@ CASES = [
 def test_audit_job_matches_sql(spark, scale, job, query):
     d = tables_dir(scale)
     assert_same_rows(job(spark, d), duck_for(d), query)
+
+
+def test_late_arrivals_counts_whole_weeks_and_copies_once(spark):
+    import datetime as dt
+    d = dt.date
+    on_time = "road_assistance_20240108_v1.csv"  # a Monday
+    rows = [
+        (on_time, 1, d(2024, 1, 10)),   # its own week
+        (on_time, 2, d(2024, 1, 7)),    # Sunday of the week before: 1 week late
+        (on_time, 2, d(2024, 1, 7)),    # a copy of row 2
+        (on_time, 3, d(2023, 12, 20)),  # week of 2023-12-18: 3 weeks late
+        (on_time, 4, None),             # no event date
+        (on_time, 5, d(2034, 1, 1)),    # dated after the file's week
+        ("manual_upload.csv", 1, d(2024, 1, 1)),  # the name carries no week
+    ]
+    landing = spark.createDataFrame(
+        rows, "source_file string, source_row_number long, fecha_auxilio date")
+    got = {r.source_file: r for r in audit.late_arrivals(landing).collect()}
+    a = got[on_time]
+    assert (a.file_week, a.total_rows, a.late_rows, a.max_weeks_late, a.future_rows) == \
+        (d(2024, 1, 8), 5, 2, 3, 1)
+    b = got["manual_upload.csv"]
+    assert (b.file_week, b.total_rows, b.late_rows, b.max_weeks_late, b.future_rows) == \
+        (None, 1, 0, None, 0)

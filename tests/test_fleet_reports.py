@@ -21,6 +21,9 @@ CASES = [
     (fr.net_assistance_by_month_cedi_job, sql.NET_ASSISTANCE_BY_MONTH_CEDI_SQL, False),
     (fr.top_plates_by_assistance_job, sql.TOP_PLATES_BY_ASSISTANCE_SQL, True),
     (fr.attention_time_by_month_cedi_job, sql.ATTENTION_TIME_BY_MONTH_CEDI_SQL, False),
+    (fr.rental_cost_by_supplier_job, sql.RENTAL_COST_BY_SUPPLIER_SQL, True),
+    (fm.int_road_assistance_enriched_job, sql.INT_ROAD_ASSISTANCE_ENRICHED_SQL, False),
+    (fm.int_rentals_enriched_job, sql.INT_RENTALS_ENRICHED_SQL, False),
     (fm.rentals_mart_from_tables, sql.FCT_RENTALS_SQL, False),
     (fm.road_assistance_mart_from_tables, sql.FCT_ROAD_ASSISTANCE_SQL, False),
 ]

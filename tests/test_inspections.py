@@ -17,6 +17,7 @@ CASES = [
     (ins.latest_inspections_job, sql.LATEST_INSPECTIONS_SQL, True),
     (ins.inspection_monthly_metrics_job, sql.INSPECTION_MONTHLY_METRICS_SQL, False),
     (ins.top_clients_by_failure_rate_job, sql.TOP_CLIENTS_BY_FAILURE_RATE_SQL, True),
+    (ins.inspector_workload_job, sql.INSPECTOR_WORKLOAD_SQL, True),
     (ins.incremental_select_job, sql.INCREMENTAL_SELECT_SQL, False),
     (ins.incremental_missed_changes_job, sql.INCREMENTAL_MISSED_CHANGES_SQL, False),
     (ins.fct_inspections_incremental_job, sql.FCT_INSPECTIONS_INCREMENTAL_SQL, False),
