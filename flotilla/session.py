@@ -19,17 +19,57 @@ REQUIRED_CONF = {
 }
 
 
+MIB = 1 << 20
+# Target bytes of one shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 256 * MIB
+
+
+def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a run that reads about ``input_bytes`` on ``total_cores`` cores.
+
+    The largest shuffle of these jobs moves at most about as much as the
+    scanned columns, so the initial shuffle partition count gives each
+    partition about 256 MiB of input (at least two waves of tasks), rounded
+    up to whole waves; adaptive execution then coalesces the small ones.
+    Scan splits grow from 128 MiB to 512 MiB with the input so that a 100 TB
+    scan stays at a few hundred thousand tasks. A shuffle partition more
+    than four times the advisory size (and over 1 GiB) counts as skewed and
+    is split by the skew-join rule.
+    """
+    cores = max(1, int(total_cores))
+    wanted = -(-max(0, int(input_bytes)) // ADVISORY_PARTITION_BYTES)
+    partitions = max(2 * cores, -(-wanted // cores) * cores)
+    if input_bytes >= 10 * (1 << 40):
+        split = 512 * MIB
+    elif input_bytes >= 1 << 40:
+        split = 256 * MIB
+    else:
+        split = 128 * MIB
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * MIB),
+        "spark.sql.files.maxPartitionBytes": str(split),
+    }
+
+
 def build_session(app_name: str = "flotilla", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                  total_cores: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs assume.
 
     On a cluster leave ``master`` unset so the launcher decides. The shared
     work folder must be given as ``spark.checkpoint.dir`` by the cluster.
+    Given the input size and the cluster's cores, partitions are sized by
+    :func:`sizing_conf`; ``conf`` overrides any setting.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **(conf or {})}.items():
+    sized = sizing_conf(input_bytes, total_cores) if input_bytes and total_cores else {}
+    for key, value in {**REQUIRED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
