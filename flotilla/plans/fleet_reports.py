@@ -150,15 +150,24 @@ def attention_time_by_month_cedi(fct: DataFrame) -> DataFrame:
                .orderBy(F.col("assistance_month").asc_nulls_last(), F.col("cedi").asc_nulls_last()))
 
 
-def approx_distinct_plates_by_month_cedi(fct: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_plates_by_month_cedi(fct: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct plates per month and centre, with exact row counts.
 
-    HyperLogLog++ sketches merge across partitions, so a hot centre costs one
-    small sketch per task. With ``rsd`` = 1% the estimate stays well inside 5%.
+    Each task builds one HyperLogLog sketch (Apache DataSketches) per group
+    and the sketches merge after the shuffle, so a hot centre never needs
+    its plates in one place. A sketch holding few plates is a compact list
+    of 26-bit hash coupons, which counts small groups all but exactly and
+    keeps the shuffled partial sketches small; it turns into 2^``lg_config_k``
+    registers only when the group is large. With 2^14 registers the
+    relative standard error is about 0.8%, so 5% is more than six standard
+    errors. (Spark's ``approx_count_distinct`` keeps a dense register array
+    per group in every task, and in small groups a single register
+    collision already moves the estimate by several percent.)
     """
+    sketch = F.hll_sketch_agg("placa", lg_config_k)
     return (fct.where(F.col("fecha_auxilio").isNotNull() & F.col("placa").isNotNull())
                .groupBy(month_start("fecha_auxilio").alias("assistance_month"), "cedi")
-               .agg(F.approx_count_distinct("placa", rsd).cast("double").alias("distinct_plates"),
+               .agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_plates"),
                     F.count(F.lit(1)).alias("total_records")))
 
 
