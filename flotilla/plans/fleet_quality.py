@@ -21,7 +21,7 @@ from flotilla.operators.quality import Rule, evaluate_rules, orphans, repeated_v
 from flotilla.plans import fleet_models as fm
 from flotilla.schemas import ESTADO_VALUES, TERRITORY_VALUES
 from flotilla.session import new_run_dir
-from flotilla.sources.tables import append_rows, materialize_table, read_table
+from flotilla.sources.tables import append_rows, materialize_tables, read_table
 
 # Declared column tests of the fleet models, by model.
 QUALITY_RULES: list[Rule] = [
@@ -142,25 +142,32 @@ def store_models(road_landing: DataFrame, rentals_landing: DataFrame, geo: DataF
     """Build and write every model under ``root``, each from its stored predecessor.
 
     Staging is computed once per dataset; the enriched and mart layers read
-    the stored staging tables. Returns scans of the stored tables.
+    the stored staging tables. The models of one layer do not depend on each
+    other, so each layer's tables are written concurrently. Returns scans of
+    the stored tables.
     """
-    def store(name, df):
-        return materialize_table(df, f"{root}/{name}")
-
-    geo_stg = store("stg_geo_distribution", fm.stg_geo_distribution(geo))
-    stg_ra = store("stg_road_assistance", fm.stg_road_assistance(road_landing))
-    stg_al = store("stg_rentals", fm.stg_rentals(rentals_landing))
-    int_ra = store("int_road_assistance_enriched", fm.int_road_assistance_enriched(stg_ra, geo_stg))
-    int_al = store("int_rentals_enriched", fm.int_rentals_enriched(stg_al, geo_stg))
-    return {
-        "stg_geo_distribution": geo_stg,
-        "stg_road_assistance": stg_ra,
-        "stg_rentals": stg_al,
-        "int_road_assistance_enriched": int_ra,
-        "int_rentals_enriched": int_al,
-        "fct_road_assistance": store("fct_road_assistance", fm.fct_road_assistance(int_ra)),
-        "fct_rentals": store("fct_rentals", fm.fct_rentals(int_al)),
-    }
+    def at(name, df):
+        return df, f"{root}/{name}"
+
+    staged = materialize_tables({
+        "stg_geo_distribution": at("stg_geo_distribution", fm.stg_geo_distribution(geo)),
+        "stg_road_assistance": at("stg_road_assistance", fm.stg_road_assistance(road_landing)),
+        "stg_rentals": at("stg_rentals", fm.stg_rentals(rentals_landing)),
+    })
+    geo_stg = staged["stg_geo_distribution"]
+    enriched = materialize_tables({
+        "int_road_assistance_enriched": at(
+            "int_road_assistance_enriched",
+            fm.int_road_assistance_enriched(staged["stg_road_assistance"], geo_stg)),
+        "int_rentals_enriched": at(
+            "int_rentals_enriched", fm.int_rentals_enriched(staged["stg_rentals"], geo_stg)),
+    })
+    marts = materialize_tables({
+        "fct_road_assistance": at(
+            "fct_road_assistance", fm.fct_road_assistance(enriched["int_road_assistance_enriched"])),
+        "fct_rentals": at("fct_rentals", fm.fct_rentals(enriched["int_rentals_enriched"])),
+    })
+    return {**staged, **enriched, **marts}
 
 
 def not_null_violations(fct: DataFrame, columns: list[str] = FCT_ROAD_NOT_NULL) -> DataFrame:

@@ -19,7 +19,8 @@ from flotilla.schemas import LANDING_SCHEMAS
 from flotilla.session import new_run_dir
 from flotilla.sources import delivery as dv
 from flotilla.sources.tables import (
-    append_rows, clustered_write, clustering_report, materialize_table, path_exists, read_table)
+    append_rows, clustered_write, clustering_report, materialize_table, materialize_tables,
+    path_exists, read_table)
 
 AS_OF = fq.AS_OF
 
@@ -30,22 +31,24 @@ def build_dataset(landing: DataFrame, geo: DataFrame, dataset: str, root: str,
     Returns the stored mart. Failed tests of the dataset's models are
     appended to ``alerts_path`` (default ``<root>/audit/quality_alerts``).
     """
-    geo_stg = materialize_table(fm.stg_geo_distribution(geo), f"{root}/staging/stg_geo_distribution")
     if dataset == "road_assistance":
-        stg = materialize_table(fm.stg_road_assistance(landing),
-                                f"{root}/staging/stg_road_assistance")
-        inter = materialize_table(fm.int_road_assistance_enriched(stg, geo_stg),
-                                  f"{root}/intermediate/int_road_assistance_enriched")
-        mart = materialize_table(fm.fct_road_assistance(inter), f"{root}/marts/fct_road_assistance")
-        models = {"stg_geo_distribution": geo_stg, "stg_road_assistance": stg,
-                  "int_road_assistance_enriched": inter, "fct_road_assistance": mart}
+        names = ("stg_road_assistance", "int_road_assistance_enriched", "fct_road_assistance")
+        stage, enrich, publish = (fm.stg_road_assistance, fm.int_road_assistance_enriched,
+                                  fm.fct_road_assistance)
     else:
-        stg = materialize_table(fm.stg_rentals(landing), f"{root}/staging/stg_rentals")
-        inter = materialize_table(fm.int_rentals_enriched(stg, geo_stg),
-                                  f"{root}/intermediate/int_rentals_enriched")
-        mart = materialize_table(fm.fct_rentals(inter), f"{root}/marts/fct_rentals")
-        models = {"stg_geo_distribution": geo_stg, "stg_rentals": stg,
-                  "int_rentals_enriched": inter, "fct_rentals": mart}
+        names = ("stg_rentals", "int_rentals_enriched", "fct_rentals")
+        stage, enrich, publish = fm.stg_rentals, fm.int_rentals_enriched, fm.fct_rentals
+    stg_name, inter_name, mart_name = names
+    # the two staging tables are independent, so they are written at once
+    staged = materialize_tables({
+        "stg_geo_distribution": (fm.stg_geo_distribution(geo),
+                                 f"{root}/staging/stg_geo_distribution"),
+        stg_name: (stage(landing), f"{root}/staging/{stg_name}"),
+    })
+    geo_stg, stg = staged["stg_geo_distribution"], staged[stg_name]
+    inter = materialize_table(enrich(stg, geo_stg), f"{root}/intermediate/{inter_name}")
+    mart = materialize_table(publish(inter), f"{root}/marts/{mart_name}")
+    models = {"stg_geo_distribution": geo_stg, stg_name: stg, inter_name: inter, mart_name: mart}
     rules = [r for r in fq.QUALITY_RULES if r.model in models]
     suite = fq.quality_suite(models, rules)
     no_missing = suite.sparkSession.createDataFrame(

@@ -7,6 +7,8 @@ paths the caller names, so every layer can live on shared storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,22 @@ def materialize_table(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_tables(plans: dict[str, tuple[DataFrame, str]],
+                       max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Store several independent tables at once; returns a scan of each by name.
+
+    Each table is its own Spark job, submitted from its own thread, so small
+    writes share the cluster's task slots instead of queueing one behind the
+    other. The tables must not depend on each other's stored output.
+    """
+    if len(plans) <= 1:
+        return {name: materialize_table(df, path) for name, (df, path) in plans.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(plans))) as pool:
+        futures = {name: pool.submit(materialize_table, df, path)
+                   for name, (df, path) in plans.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a light model as a temporary view that stores nothing."""
     df.createOrReplaceTempView(name)
