@@ -99,6 +99,51 @@ def rental_cost_by_supplier(fct: DataFrame) -> DataFrame:
                .orderBy(F.col("rental_month").asc_nulls_last(), F.col("supplier").asc_nulls_last()))
 
 
+def supplier_cost_anomalies(fct: DataFrame, factor: str = "3", min_group_rentals: int = 5,
+                            accuracy: int = 10_000) -> DataFrame:
+    """Rentals costing more than ``factor`` times their peer group's median, to catch billing errors.
+
+    A rental's peers share its start month, supplier (trimmed, upper-cased;
+    NULL or blank reads ``Sin proveedor informado``) and vehicle type (NULL
+    reads ``Sin tipo informado``). Rentals without a start date or a cost
+    are not judged. Groups of fewer than ``min_group_rentals`` priced
+    rentals, or with a median of zero or less, flag nothing: their median
+    says too little.
+
+    The median is the lower one (the least cost at or above half the
+    group), from a mergeable quantile sketch with rank error under
+    1/``accuracy`` of the group, so it is exact for groups below
+    ``accuracy`` rows and a supplier holding a third of all rentals is
+    summarised map-side instead of sorted in one task. The factor is a
+    decimal, so the comparison with the exact decimal cost is exact. The
+    group table joins back on its keys; adaptive execution broadcasts it
+    when its measured size allows and otherwise splits skewed keys. Run it
+    over the stored mart: both sides of the join are then pruned scans of
+    that table rather than two rebuilds of it.
+    """
+    supplier = F.coalesce(F.nullif(normalize_code("proveedor"), F.lit("")), F.lit(NO_SUPPLIER))
+    keys = ["rental_month", "supplier", "vehicle_type"]
+    priced = (fct.where(F.col("fecha_inicio").isNotNull() & F.col("costo").isNotNull())
+                 .select(month_start("fecha_inicio").alias("rental_month"),
+                         supplier.alias("supplier"),
+                         F.coalesce("tipo_vehiculo", F.lit(NO_VEHICLE_TYPE)).alias("vehicle_type"),
+                         "alquiler_id", "cedi", "costo"))
+    groups = (priced.groupBy(*keys)
+                    .agg(F.count(F.lit(1)).alias("group_rentals"),
+                         F.percentile_approx("costo", 0.5, accuracy).alias("median_cost_cop"))
+                    .where((F.col("group_rentals") >= min_group_rentals)
+                           & (F.col("median_cost_cop") > 0)))
+    threshold = F.col("median_cost_cop") * F.lit(factor).cast("decimal(10,4)")
+    return (priced.join(groups, keys)
+                  .where(F.col("costo") > threshold)
+                  .select(*keys, "alquiler_id", "cedi", F.col("costo").alias("cost_cop"),
+                          F.col("median_cost_cop").cast("decimal(18,2)").alias("median_cost_cop"),
+                          "group_rentals",
+                          F.round(F.col("costo").cast("double")
+                                  / F.col("median_cost_cop").cast("double"), 4)
+                          .alias("cost_to_median")))
+
+
 def net_assistance_by_month_cedi(fct: DataFrame) -> DataFrame:
     """Net, cancelled and total assistance events by month, centre, territory and operator.
 
@@ -214,6 +259,10 @@ def rental_cost_by_supplier_job(spark: SparkSession, tables_dir: str) -> DataFra
     return rental_cost_by_supplier(rentals_mart_from_tables(spark, tables_dir))
 
 
+def supplier_cost_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supplier_cost_anomalies(rentals_mart_from_tables(spark, tables_dir))
+
+
 def net_assistance_by_month_cedi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net_assistance_by_month_cedi(road_assistance_mart_from_tables(spark, tables_dir))
 

@@ -191,6 +191,25 @@ FROM fct_al WHERE fecha_inicio IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+SUPPLIER_COST_ANOMALIES_SQL = "WITH " + FCT_RENTALS_CTE + """,
+priced AS (
+    SELECT CAST(date_trunc('month', fecha_inicio) AS DATE) AS rental_month,
+           coalesce(nullif(upper(trim(proveedor, ' ')), ''), 'Sin proveedor informado') AS supplier,
+           coalesce(tipo_vehiculo, 'Sin tipo informado') AS vehicle_type,
+           alquiler_id, cedi, costo
+    FROM fct_al WHERE fecha_inicio IS NOT NULL AND costo IS NOT NULL),
+peer_groups AS (
+    SELECT rental_month, supplier, vehicle_type, count(*) AS group_rentals,
+           quantile_disc(costo, 0.5) AS median_cost_cop
+    FROM priced GROUP BY rental_month, supplier, vehicle_type
+    HAVING count(*) >= 5 AND quantile_disc(costo, 0.5) > 0)
+SELECT p.rental_month, p.supplier, p.vehicle_type, p.alquiler_id, p.cedi, p.costo AS cost_cop,
+       CAST(g.median_cost_cop AS DECIMAL(18,2)) AS median_cost_cop, g.group_rentals,
+       round(CAST(p.costo AS DOUBLE) / CAST(g.median_cost_cop AS DOUBLE), 4) AS cost_to_median
+FROM priced p JOIN peer_groups g USING (rental_month, supplier, vehicle_type)
+WHERE p.costo > g.median_cost_cop * 3
+"""
+
 NET_ASSISTANCE_BY_MONTH_CEDI_SQL = "WITH " + FCT_ROAD_CTE + """
 SELECT CAST(date_trunc('month', fecha_auxilio) AS DATE) AS assistance_month, cedi,
        coalesce(territory, 'Sin territorio') AS territory,

@@ -22,6 +22,7 @@ CASES = [
     (fr.top_plates_by_assistance_job, sql.TOP_PLATES_BY_ASSISTANCE_SQL, True),
     (fr.attention_time_by_month_cedi_job, sql.ATTENTION_TIME_BY_MONTH_CEDI_SQL, False),
     (fr.rental_cost_by_supplier_job, sql.RENTAL_COST_BY_SUPPLIER_SQL, True),
+    (fr.supplier_cost_anomalies_job, sql.SUPPLIER_COST_ANOMALIES_SQL, False),
     (fm.int_road_assistance_enriched_job, sql.INT_ROAD_ASSISTANCE_ENRICHED_SQL, False),
     (fm.int_rentals_enriched_job, sql.INT_RENTALS_ENRICHED_SQL, False),
     (fm.rentals_mart_from_tables, sql.FCT_RENTALS_SQL, False),
@@ -34,3 +35,57 @@ CASES = [
 def test_report_matches_sql(spark, scale, job, query, ordered):
     d = tables_dir(scale)
     assert_same_rows(job(spark, d), duck_for(d), query, ordered=ordered)
+
+
+def _lower_median(values):
+    ordered = sorted(values)
+    return ordered[(len(ordered) + 1) // 2 - 1]
+
+
+def test_supplier_cost_anomalies_against_brute_force(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    jan, feb, mar = dt.date(2024, 1, 9), dt.date(2024, 2, 3), dt.date(2024, 3, 15)
+    rows = []
+    # one supplier spelled three ways; 330 sits exactly on three times the median of 110
+    for i, (sup, cost) in enumerate([("acme ", 100), ("ACME", 100), (" Acme", 110), ("ACME", 90),
+                                     ("ACME", 1000), ("ACME", 301), ("ACME", 330), ("ACME", 300)]):
+        rows.append((f"a{i}", "C1", "camion", jan, D(cost), sup))
+    rows.append(("a-null-cost", "C1", "camion", jan, None, "ACME"))
+    rows.append(("a-null-date", "C1", "camion", None, D(5000), "ACME"))
+    # missing supplier (NULL and blank) and missing vehicle type form one group
+    for i, (sup, cost) in enumerate([(None, 10), ("  ", 10), (None, 10), ("", 10), (None, 50)]):
+        rows.append((f"b{i}", None, None, feb, D(cost), sup))
+    # four rentals are too few to judge, however far apart
+    for i, cost in enumerate([1, 1, 1, 9999]):
+        rows.append((f"c{i}", "C2", "moto", jan, D(cost), "SMALL"))
+    # a zero median flags nothing
+    for i, cost in enumerate([0, 0, 0, 0, 5]):
+        rows.append((f"d{i}", "C2", "moto", mar, D(cost), "FREE"))
+    # a repeated NULL id is judged once per row
+    rows += [(None, "C3", "van", mar, D(20), "VANCO") for _ in range(5)]
+    rows.append((None, "C3", "van", mar, D(200), "VANCO"))
+    fct = spark.createDataFrame(
+        rows, "alquiler_id string, cedi string, tipo_vehiculo string, fecha_inicio date, "
+              "costo decimal(18,2), proveedor string")
+
+    got = sorted((r.alquiler_id or "", r.supplier, r.vehicle_type, r.median_cost_cop,
+                  r.group_rentals) for r in fr.supplier_cost_anomalies(fct).collect())
+
+    groups = {}
+    for rid, _cedi, vt, start, cost, sup in rows:
+        if start is None or cost is None:
+            continue
+        supplier = (sup or "").strip(" ").upper() or "Sin proveedor informado"
+        key = (start.replace(day=1), supplier, vt or "Sin tipo informado")
+        groups.setdefault(key, []).append((rid, cost))
+    want = []
+    for (month, supplier, vt), members in groups.items():
+        median = _lower_median([c for _, c in members])
+        if len(members) < 5 or median <= 0:
+            continue
+        want += [(rid or "", supplier, vt, median, len(members))
+                 for rid, c in members if c > 3 * median]
+    assert got == sorted(want)
+    assert {r[0] for r in got} == {"a4", "b4", ""}
