@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flotilla.functions.columns import count_where, month_start, normalize_code
+from flotilla.functions.columns import count_where, exact_pct, month_start, normalize_code
 from flotilla.operators.trend import period_trend
+from flotilla.plans.audit import file_week
 from flotilla.plans.fleet_models import (
     rentals_mart_from_tables, road_assistance_mart_from_tables)
+from flotilla.sources.tables import read_table
 from flotilla.schemas import (
     NO_OPERATOR, NO_REASON, NO_SUPPLIER, NO_TERRITORY, NO_VEHICLE_TYPE)
 
@@ -195,6 +197,49 @@ def attention_time_by_month_cedi(fct: DataFrame) -> DataFrame:
                .orderBy(F.col("assistance_month").asc_nulls_last(), F.col("cedi").asc_nulls_last()))
 
 
+def cedi_weekly_delivery_scorecard(fct: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per centre and event week: events, share resolved, mean attention minutes, late rows.
+
+    Events are mart rows (the latest version of each assistance id) with an
+    event date, placed in the week (Monday to Sunday) of that date; the
+    mean skips resolved rows without minutes. Late rows are landing rows of
+    the centre and week that came in a file named for a later week, each
+    file row counted once however often it was copied; they show which
+    centres report late. The centre is the trimmed, upper-cased code, and a
+    missing centre is a group of its own.
+
+    Both sides are brought to one row shape and meet in one grouped
+    aggregate: a single shuffle on (centre, week), combined map-side, and
+    no join, so a centre holding a third of the rows never lands whole in
+    one task.
+    """
+    resolved = F.col("estado") == "resuelto"
+    events = (fct.where(F.col("fecha_auxilio").isNotNull())
+                 .select("cedi", F.trunc("fecha_auxilio", "week").alias("event_week"),
+                         F.lit(1).alias("event"), F.when(resolved, 1).otherwise(0).alias("resolved"),
+                         F.when(resolved, F.col("tiempo_atencion")).cast("long").alias("minutes"),
+                         F.lit(0).alias("late")))
+    week = F.trunc("fecha_auxilio", "week")
+    arrivals = (landing.select("source_file", "source_row_number", "cedi", "fecha_auxilio")
+                       .dropDuplicates(["source_file", "source_row_number"])
+                       .where(F.col("fecha_auxilio").isNotNull())
+                       .select(normalize_code("cedi").alias("cedi"), week.alias("event_week"),
+                               F.lit(0).alias("event"), F.lit(0).alias("resolved"),
+                               F.lit(None).cast("long").alias("minutes"),
+                               F.when(F.datediff(file_week("source_file"), week) >= 7, 1)
+                               .otherwise(0).alias("late")))
+    return (events.unionByName(arrivals)
+                  .groupBy("cedi", "event_week")
+                  .agg(F.sum("event").cast("long").alias("total_assistance"),
+                       F.sum("resolved").cast("long").alias("resolved"),
+                       F.avg("minutes").alias("avg_attention_minutes"),
+                       F.sum("late").cast("long").alias("late_rows"))
+                  .where((F.col("total_assistance") > 0) | (F.col("late_rows") > 0))
+                  .select("cedi", "event_week", "total_assistance",
+                          exact_pct("resolved", "total_assistance").alias("resolved_pct"),
+                          "avg_attention_minutes", "late_rows"))
+
+
 def approx_distinct_plates_by_month_cedi(fct: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct plates per month and centre, with exact row counts.
 
@@ -275,6 +320,11 @@ def attention_time_by_month_cedi_job(spark: SparkSession, tables_dir: str) -> Da
     return attention_time_by_month_cedi(road_assistance_mart_from_tables(spark, tables_dir))
 
 
+def cedi_weekly_delivery_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cedi_weekly_delivery_scorecard(road_assistance_mart_from_tables(spark, tables_dir),
+                                          read_table(spark, tables_dir, "road_assistance_landing"))
+
+
 def approx_distinct_plates_by_month_cedi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_plates_by_month_cedi(road_assistance_mart_from_tables(spark, tables_dir))
 

@@ -210,6 +210,36 @@ FROM priced p JOIN peer_groups g USING (rental_month, supplier, vehicle_type)
 WHERE p.costo > g.median_cost_cop * 3
 """
 
+CEDI_WEEKLY_DELIVERY_SCORECARD_SQL = "WITH " + FCT_ROAD_CTE + r""",
+events AS (
+    SELECT cedi, CAST(date_trunc('week', fecha_auxilio) AS DATE) AS event_week, 1 AS event,
+           CASE WHEN estado = 'resuelto' THEN 1 ELSE 0 END AS resolved,
+           CASE WHEN estado = 'resuelto' THEN tiempo_atencion END AS minutes, 0 AS late
+    FROM fct_ra WHERE fecha_auxilio IS NOT NULL),
+file_rows AS (
+    SELECT DISTINCT source_file, source_row_number, cedi, fecha_auxilio
+    FROM road_assistance_landing),
+arrivals AS (
+    SELECT upper(trim(cedi, ' ')) AS cedi,
+           CAST(date_trunc('week', fecha_auxilio) AS DATE) AS event_week, 0 AS event,
+           0 AS resolved, CAST(NULL AS BIGINT) AS minutes,
+           CASE WHEN date_diff('day', CAST(date_trunc('week', fecha_auxilio) AS DATE),
+                               CAST(date_trunc('week', CAST(try_strptime(nullif(regexp_extract(
+                                   source_file, '_([0-9]{8})_v[0-9]+\.csv$', 1), ''), '%Y%m%d')
+                                   AS DATE)) AS DATE)) >= 7
+                THEN 1 ELSE 0 END AS late
+    FROM file_rows WHERE fecha_auxilio IS NOT NULL),
+per_week AS (
+    SELECT cedi, event_week, sum(event) AS total_assistance, sum(resolved) AS resolved,
+           avg(minutes) AS avg_attention_minutes, sum(late) AS late_rows
+    FROM (SELECT * FROM events UNION ALL SELECT * FROM arrivals)
+    GROUP BY cedi, event_week)
+SELECT cedi, event_week, CAST(total_assistance AS BIGINT) AS total_assistance,
+       """ + exact_pct_sql("resolved", "total_assistance") + """ AS resolved_pct,
+       avg_attention_minutes, CAST(late_rows AS BIGINT) AS late_rows
+FROM per_week WHERE total_assistance > 0 OR late_rows > 0
+"""
+
 NET_ASSISTANCE_BY_MONTH_CEDI_SQL = "WITH " + FCT_ROAD_CTE + """
 SELECT CAST(date_trunc('month', fecha_auxilio) AS DATE) AS assistance_month, cedi,
        coalesce(territory, 'Sin territorio') AS territory,

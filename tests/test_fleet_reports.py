@@ -23,6 +23,7 @@ CASES = [
     (fr.attention_time_by_month_cedi_job, sql.ATTENTION_TIME_BY_MONTH_CEDI_SQL, False),
     (fr.rental_cost_by_supplier_job, sql.RENTAL_COST_BY_SUPPLIER_SQL, True),
     (fr.supplier_cost_anomalies_job, sql.SUPPLIER_COST_ANOMALIES_SQL, False),
+    (fr.cedi_weekly_delivery_scorecard_job, sql.CEDI_WEEKLY_DELIVERY_SCORECARD_SQL, False),
     (fm.int_road_assistance_enriched_job, sql.INT_ROAD_ASSISTANCE_ENRICHED_SQL, False),
     (fm.int_rentals_enriched_job, sql.INT_RENTALS_ENRICHED_SQL, False),
     (fm.rentals_mart_from_tables, sql.FCT_RENTALS_SQL, False),
@@ -89,3 +90,34 @@ def test_supplier_cost_anomalies_against_brute_force(spark):
                  for rid, c in members if c > 3 * median]
     assert got == sorted(want)
     assert {r[0] for r in got} == {"a4", "b4", ""}
+
+
+def test_scorecard_counts_copied_rows_once_and_keeps_missing_centre(spark):
+    import datetime as dt
+
+    mon = dt.date(2024, 1, 1)  # a Monday
+    fct = spark.createDataFrame(
+        [("r1", "C1", dt.date(2024, 1, 3), 30, "resuelto"),
+         ("r2", "C1", dt.date(2024, 1, 7), None, "resuelto"),
+         ("r3", "C1", dt.date(2024, 1, 5), 99, "cancelado"),
+         ("r4", None, dt.date(2024, 1, 2), 10, "resuelto"),
+         ("r5", "C1", None, 10, "resuelto")],
+        "auxilio_id string, cedi string, fecha_auxilio date, tiempo_atencion bigint, estado string")
+    # file names follow the delivery naming; one row is copied, one file names no date
+    landing = spark.createDataFrame(
+        [("assist_20240115_v1.csv", 1, " c1 ", dt.date(2024, 1, 3)),
+         ("assist_20240115_v1.csv", 1, " c1 ", dt.date(2024, 1, 3)),
+         ("assist_20240101_v1.csv", 2, "C1", dt.date(2024, 1, 5)),
+         ("assist_undated.csv", 3, "C1", dt.date(2024, 1, 5)),
+         ("assist_20240108_v1.csv", 4, None, dt.date(2024, 1, 2)),
+         ("assist_20240108_v1.csv", 5, "C9", dt.date(2023, 12, 20))],
+        "source_file string, source_row_number bigint, cedi string, fecha_auxilio date")
+    got = {(r.cedi, r.event_week): (r.total_assistance, float(r.resolved_pct)
+                                    if r.resolved_pct is not None else None,
+                                    r.avg_attention_minutes, r.late_rows)
+           for r in fr.cedi_weekly_delivery_scorecard(fct, landing).collect()}
+    assert got == {
+        ("C1", mon): (3, 66.67, 30.0, 1),
+        (None, mon): (1, 100.0, 10.0, 1),
+        ("C9", dt.date(2023, 12, 18)): (0, None, None, 1),
+    }
