@@ -16,6 +16,11 @@ TABLES = [
 ]
 
 
+def tables_dir(scale: str) -> str:
+    """The folder of test tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck_for(directory: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

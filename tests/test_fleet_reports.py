@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, duck_for
-from conftest import tables_dir
+from compare import assert_same_rows, duck_for, tables_dir
 from flotilla.plans import fleet_models as fm
 from flotilla.plans import fleet_reports as fr
 from flotilla.plans import fleet_sql as sql

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from compare import assert_same_rows, duck_for
-from conftest import tables_dir
+from compare import assert_same_rows, duck_for, tables_dir
 from flotilla.plans import fleet_runs
 from flotilla.plans import fleet_sql as sql
 from flotilla.schemas import LANDING_AND_AUDIT_TABLES

@@ -8,8 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from compare import duck_for
-from conftest import tables_dir
+from compare import duck_for, tables_dir
 from flotilla.plans import fleet_reports as fr
 from flotilla.plans import fleet_sql as sql
 
