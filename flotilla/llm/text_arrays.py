@@ -17,8 +17,8 @@ import pyarrow as pa
 # Bytes handled at once; a longer text is handled alone.
 BLOCK_BYTES = 1 << 19
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -57,7 +57,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end byte of every word; words end where their row ends."""
-    inside = ~_IS_SPACE[data]
+    inside = ~IS_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
