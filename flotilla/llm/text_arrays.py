@@ -124,7 +124,7 @@ def shingle_rows(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.nd
             n = len(words) - k
             if n <= 0:
                 break
-            hashes[:n] += np.where(rest[:n] > k, words[k:] * np.uint64((2 * k + 3) * _BASE % (1 << 64)),
+            hashes[:n] += np.where(rest[:n] > k, words[k:] * np.uint64(pow(_BASE, k + 1, 1 << 64)),
                                    np.uint64(0))
     whole = (rest >= size) | ((np.arange(len(words)) == first[:-1][row_of_word]) & (rest < size))
     return mix(hashes[whole]), row_of_word[whole]
