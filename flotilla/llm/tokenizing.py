@@ -9,7 +9,7 @@ once per batch. The ids are those of the whole text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +19,8 @@ from flotilla.llm.text_arrays import row_blocks, utf8_rows
 
 # Text bytes whose ids are laid out at once; a longer text is handled alone.
 LAYOUT_BYTES = 1 << 22
+# Distinct units encoded at once.
+ENCODED_UNITS = 20_000
 
 
 @lru_cache(maxsize=2)
@@ -64,21 +66,34 @@ def encode_rows(texts: pa.Array, path: str, end_id: int | None = None
     at which each row's ids start. Strings of special tokens inside a text are
     read as the vocabulary file says.
     """
+    tokenizer = load_tokenizer(path)
+
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x.ids for x in tokenizer.encode_batch(units, add_special_tokens=False)]
+        return np.fromiter((i for x in ids for i in x), np.uint32), np.array([len(x) for x in ids])
+
     data, offsets = utf8_rows(texts)
-    starts = _unit_starts(data, offsets)
+    return encode_units(data, offsets, _unit_starts(data, offsets), encode, end_id)
+
+
+def encode_units(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray,
+                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None
+                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Ids of texts that are cut into units at ``starts``; yields runs as :func:`encode_rows`.
+
+    ``encode`` gets distinct units and returns their ids in one array and how
+    many each has.
+    """
     bounds = np.append(starts, len(data)).astype(np.int64)
     units = pa.Array.from_buffers(pa.large_string(), len(starts),
                                   [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
     coded = units.dictionary_encode()
     unit_of = np.asarray(coded.indices)
-    vocabulary = coded.dictionary.to_pylist()
-    tokenizer = load_tokenizer(path)
-    pieces, lengths = [np.zeros(0, np.uint32)], np.zeros(len(vocabulary), np.int64)
-    for low in range(0, len(vocabulary), 20_000):
-        ids = [x.ids for x in tokenizer.encode_batch(vocabulary[low:low + 20_000],
-                                                     add_special_tokens=False)]
-        lengths[low:low + len(ids)] = [len(x) for x in ids]
-        pieces.append(np.fromiter((i for x in ids for i in x), np.uint32))
+    pieces, lengths = [np.zeros(0, np.uint32)], np.zeros(len(coded.dictionary), np.int64)
+    for low in range(0, len(lengths), ENCODED_UNITS):
+        ids, counts = encode(coded.dictionary.slice(low, ENCODED_UNITS).to_pylist())
+        lengths[low:low + len(counts)] = counts
+        pieces.append(ids)
     unit_ids = np.concatenate(pieces)
     unit_first = np.cumsum(lengths) - lengths
     for low, high in row_blocks(offsets, LAYOUT_BYTES):
