@@ -84,3 +84,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed = pack_documents(read_table(spark, tables_dir, "documents"), vocabulary)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def pack_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` as sequences of at most 1,024 ids, ready for :func:`write_buckets`."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
