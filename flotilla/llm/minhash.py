@@ -9,7 +9,8 @@ large group of copies costs one comparison per copy instead of one per pair:
    compared. Their signatures are read batch by batch, and a pair is dropped
    once the similarity is below the threshold with near certainty.
 
-Each link is confirmed on the full shingle sets.
+Each link is confirmed on the full shingle sets. Pairs that other links have
+joined in the meantime need no check.
 """
 
 from __future__ import annotations
@@ -142,8 +143,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def _across_groups(members: DataFrame, signed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs between documents of one bucket that are in different groups."""
+class _Joined:
+    """Groups of a block's documents, joined by links as these are confirmed."""
+
+    def __init__(self, groups: np.ndarray, shingles: pa.ListArray, percent: int):
+        _, first, own = np.unique(groups, return_index=True, return_inverse=True)
+        self.up = first[own].tolist()
+        self.values = np.asarray(shingles.values)
+        self.offsets = np.asarray(shingles.offsets)
+        self.percent = percent
+
+    def top(self, x: int) -> int:
+        while self.up[x] != x:
+            self.up[x] = x = self.up[self.up[x]]
+        return x
+
+    def link(self, a: int, b: int) -> bool:
+        """Whether the full sets link two documents that nothing has linked so far."""
+        x, y = self.top(a), self.top(b)
+        if x == y:
+            return False
+        left, right = (self.values[self.offsets[k]:self.offsets[k + 1]] for k in (a, b))
+        shared = len(np.intersect1d(left, right, assume_unique=True))
+        if 100 * shared < self.percent * (len(left) + len(right) - shared):
+            return False
+        self.up[max(x, y)] = min(x, y)
+        return True
+
+
+def _across_groups(members: DataFrame, signed: DataFrame, sets: DataFrame, groups: DataFrame,
+                   percent: int) -> DataFrame:
+    """Confirmed links between documents of one bucket that are in different groups.
+
+    Of the links in a bucket only those that join two groups are returned, so a
+    large group gives one row per document and not one per pair.
+    """
     own = (members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
     mixed = (own.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y"))
@@ -154,7 +188,7 @@ def _across_groups(members: DataFrame, signed: DataFrame, groups: DataFrame, per
                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                  .select("bucket", "doc_id", "group", "hub", "block",
                          F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    rows = placed.join(signed.select("doc_id", "n_shingles", "signature"), "doc_id")
+    rows = placed.join(signed.select("doc_id", "n_shingles", "signature").join(sets, "doc_id"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, group, hub, size, block = (table.column(c).to_numpy() for c in
@@ -162,7 +196,8 @@ def _across_groups(members: DataFrame, signed: DataFrame, groups: DataFrame, per
         values = _signature_array(table.column("signature"))
         first = np.flatnonzero(block == table.column("i")[0].as_py())
         second = np.flatnonzero(block == table.column("j")[0].as_py())
-        found = [np.zeros((0, 2), np.int64)]
+        joined = _Joined(group, table.column("shingles").combine_chunks(), percent)
+        found = []
         for low in range(0, len(first), 200):
             x = first[low:low + 200]
             allowed = group[x][:, None] != group[second]
@@ -170,8 +205,8 @@ def _across_groups(members: DataFrame, signed: DataFrame, groups: DataFrame, per
             allowed &= 100 * np.minimum(size[x][:, None], size[second]) >= (
                 percent * np.maximum(size[x][:, None], size[second]))
             i, j = similar_pairs(values[x], values[second], allowed, percent / 100)
-            found.append(np.stack([ids[x][i], ids[second][j]], axis=1))
-        pairs = np.sort(np.concatenate(found), axis=1)
+            found += [(ids[a], ids[b]) for a, b in zip(x[i].tolist(), second[j].tolist()) if joined.link(a, b)]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return rows.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
@@ -213,7 +248,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     to_hubs = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     first = materialize_table(_confirmed(to_hubs, sets, percent), f"{folder}/links-1")
     groups = connected_components(first)
-    second = _confirmed(_across_groups(members, signed, groups, percent), sets, percent)
+    second = _across_groups(members, signed, sets, groups, percent)
     groups = connected_components(second.unionByName(groups.toDF("a", "b")))
     classes = (signed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                      .select("digest", F.coalesce("component_id", "doc_id").alias("component_id")))
