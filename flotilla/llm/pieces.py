@@ -31,6 +31,8 @@ END = 0x110000
 KEY_CHARS = 4
 # Borders whose verdict is remembered in one process.
 MAX_BORDERS = 4_000_000
+# Edges turned into Python numbers at once.
+EDGES = 1 << 16
 
 
 class PieceModel:
@@ -146,17 +148,19 @@ class PieceModel:
         borders, size = self.borders, len(self.names)
         if len(borders) > MAX_BORDERS:
             borders.clear()
-        for a, b, p in zip(start.tolist(), end.tolist(), piece.tolist()):
-            before = last_piece[a]
-            if before >= 0 and p >= 0:
-                key = before * size + p
-                stays = borders.get(key)
-                if stays is None:
-                    stays = borders[key] = self.stays(before, p)
-                if stays:
+        for low in range(0, len(start), EDGES):
+            own = slice(low, low + EDGES)
+            for a, b, p in zip(start[own].tolist(), end[own].tolist(), piece[own].tolist()):
+                before = last_piece[a]
+                if before >= 0 and p >= 0:
+                    key = before * size + p
+                    stays = borders.get(key)
+                    if stays is None:
+                        stays = borders[key] = self.stays(before, p)
+                    if stays:
+                        last_piece[b] = p
+                elif before != -2:
                     last_piece[b] = p
-            elif before != -2:
-                last_piece[b] = p
         chosen = np.array(last_piece)
         return self._read_back(text, chosen, unit_starts)
 

@@ -20,7 +20,7 @@ from flotilla.llm.text_arrays import row_blocks, utf8_rows
 # Text bytes whose ids are laid out at once; a longer text is handled alone.
 LAYOUT_BYTES = 1 << 22
 # Distinct units encoded at once.
-ENCODED_UNITS = 20_000
+ENCODED_UNITS = 60_000
 
 
 @lru_cache(maxsize=2)
