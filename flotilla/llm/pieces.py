@@ -30,7 +30,9 @@ END = 0x110000
 # Characters compared at once while suffixes are sorted.
 KEY_CHARS = 4
 # Borders whose verdict is remembered in one process.
-MAX_BORDERS = 4_000_000
+MAX_BORDERS = 1_000_000
+# Distinct units matched at once.
+UNITS = 60_000
 # Edges turned into Python numbers at once.
 EDGES = 1 << 16
 
@@ -261,7 +263,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             cut = np.append((data == 0x20) | (data == 0x0A), False)
             cut[1:] |= data == 0x0A
             cut[offsets] = True
-            for low, ids, rows in encode_units(data, offsets, np.flatnonzero(cut[:-1]), model.encode):
+            for low, ids, rows in encode_units(data, offsets, np.flatnonzero(cut[:-1]), model.encode,
+                                               at_once=UNITS):
                 ids, rows = model.join_spaces(ids, rows)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, len(rows) - 1),

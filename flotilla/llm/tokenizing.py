@@ -17,10 +17,11 @@ import pyarrow as pa
 
 from flotilla.llm.text_arrays import row_blocks, utf8_rows
 
-# Text bytes whose ids are laid out at once; a longer text is handled alone.
-LAYOUT_BYTES = 1 << 22
+# Text bytes whose distinct units are sought together, and whose ids are laid out at once;
+# a longer text is handled alone.
+TEXT_BYTES, LAYOUT_BYTES = 1 << 24, 1 << 22
 # Distinct units encoded at once.
-ENCODED_UNITS = 60_000
+ENCODED_UNITS = 20_000
 
 
 @lru_cache(maxsize=2)
@@ -77,21 +78,30 @@ def encode_rows(texts: pa.Array, path: str, end_id: int | None = None
 
 
 def encode_units(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray,
-                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None
-                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None,
+                 at_once: int = ENCODED_UNITS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Ids of texts that are cut into units at ``starts``; yields runs as :func:`encode_rows`.
 
-    ``encode`` gets distinct units and returns their ids in one array and how
-    many each has.
+    ``encode`` gets up to ``at_once`` distinct units and returns their ids in
+    one array and how many each has.
     """
+    for low, high in row_blocks(offsets, TEXT_BYTES):
+        a, b = np.searchsorted(starts, [offsets[low], offsets[high]])
+        for first, ids, rows in _encode_block(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low],
+                                              starts[a:b] - offsets[low], encode, end_id, at_once):
+            yield low + first, ids, rows
+
+
+def _encode_block(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, encode: Callable,
+                  end_id: int | None, at_once: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     bounds = np.append(starts, len(data)).astype(np.int64)
     units = pa.Array.from_buffers(pa.large_string(), len(starts),
                                   [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
     coded = units.dictionary_encode()
     unit_of = np.asarray(coded.indices)
     pieces, lengths = [np.zeros(0, np.uint32)], np.zeros(len(coded.dictionary), np.int64)
-    for low in range(0, len(lengths), ENCODED_UNITS):
-        ids, counts = encode(coded.dictionary.slice(low, ENCODED_UNITS).to_pylist())
+    for low in range(0, len(lengths), at_once):
+        ids, counts = encode(coded.dictionary.slice(low, at_once).to_pylist())
         lengths[low:low + len(counts)] = counts
         pieces.append(ids)
     unit_ids = np.concatenate(pieces)
