@@ -51,9 +51,15 @@ def json_text_field(doc: str | Column, field: str) -> Column:
 
     The key must match exactly. A missing key, a JSON null, an invalid
     document or a NULL document give NULL. Strings come back untrimmed;
-    numbers and booleans as their JSON text.
+    numbers and booleans as their JSON text. A document in which some key is
+    repeated is valid, though the strict parser refuses it.
     """
-    return F.try_variant_get(F.try_parse_json(col_(doc)), f"$.{field}", "string")
+    doc = col_(doc)
+    strict = F.try_parse_json(doc)
+    # both parsers stop at the end of the object, so text after it is looked for here
+    closed = F.regexp_like(doc, F.lit(r"\}\s*\z"))
+    return F.when(closed & strict.isNotNull(), F.try_variant_get(strict, f"$.{field}", "string")).when(
+        closed & F.json_object_keys(doc).isNotNull(), F.get_json_object(doc, f"$.{field}"))
 
 
 def inspection_type(metadata: str | Column) -> Column:
@@ -65,14 +71,20 @@ def inspection_type(metadata: str | Column) -> Column:
 def exact_pct(numerator: str | Column, denominator: str | Column) -> Column:
     """``numerator * 100 / denominator`` in exact decimal, rounded once to 2 places.
 
-    Halves round away from zero. A zero or NULL denominator gives NULL.
-    Operands are held as decimal(20,2), so Spark carries 18 fractional digits
-    through the division: enough that the single rounding to 2 places is
-    exact for values below 10^16.
+    Halves round away from zero. A zero or NULL denominator gives NULL. Both
+    are counted in hundredths, up to 10^27 of them; the remainder of the whole
+    division decides the rounding, so no digit is lost on the way.
     """
-    num = (col_(numerator).cast("decimal(38,2)") * F.lit(100)).cast("decimal(20,2)")
-    den = col_(denominator).cast("decimal(20,2)")
-    return F.round(num / F.nullif(den, F.lit(0).cast("decimal(20,2)")), 2).cast("decimal(38,2)")
+    def hundredths(c: str | Column) -> Column:
+        return (col_(c).cast("decimal(29,2)") * F.lit(100)).cast("decimal(31,0)")
+
+    num, den = hundredths(numerator), F.nullif(hundredths(denominator), F.lit(0).cast("decimal(31,0)"))
+    scaled, size = F.abs(num) * F.lit(10_000).cast("decimal(5,0)"), F.abs(den)
+    rest = scaled % size
+    whole = ((scaled - rest) / size).cast("decimal(36,0)")
+    rounded = whole + F.when(rest * 2 >= size, F.lit(1)).otherwise(F.lit(0))
+    signed = F.when((num < 0) != (den < 0), -rounded).otherwise(rounded)
+    return (signed.cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")
 
 
 def count_where(cond: Column) -> Column:

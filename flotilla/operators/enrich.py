@@ -1,34 +1,15 @@
-"""Left-join enrichment with a dimension whose size is checked before broadcast."""
+"""Left-join enrichment with a dimension; Spark broadcasts it if its measured size allows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. A centre
-# master holds one row per distribution centre: hundreds, not millions.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``dim`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The row count is measured (one cheap job over the dimension), so the hint
-    is only given behind a proven bound. Above the bound the plain DataFrame
-    is returned and Spark falls back to a shuffled join, which adaptive
-    execution may still turn into a broadcast from run-time sizes.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def enrich(facts: DataFrame, dim: DataFrame, on: str, dim_cols: list[str],
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich(facts: DataFrame, dim: DataFrame, on: str, dim_cols: list[str]) -> DataFrame:
     """Add ``dim_cols`` of the matching ``dim`` row to every fact row.
 
     ``dim`` must hold at most one row per non-NULL ``on`` value, so the fact
     row count is kept: unmatched facts and NULL keys keep NULL attributes.
     """
     right = dim.where(F.col(on).isNotNull()).select(on, *dim_cols)
-    right = bounded_broadcast(right, max_broadcast_rows)
     return facts.join(right, on=on, how="left")

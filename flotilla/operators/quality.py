@@ -18,7 +18,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flotilla.operators.enrich import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -51,12 +50,10 @@ def values_outside(df: DataFrame, column: str, values: list[str] | tuple[str, ..
               .groupBy(column).agg(F.count(F.lit(1)).alias(count_name)))
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-            max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no parent row."""
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-    keys = bounded_broadcast(keys.distinct(), max_broadcast_rows)
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return child.where(F.col(column).isNotNull()).join(keys.distinct(), column, "left_anti")
 
 
 def _summary(model: str, column: str, test: str, failures) -> DataFrame:
@@ -88,10 +85,12 @@ def evaluate_rules(models: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
                 else:
                     aggs.append(F.count_distinct(
                         F.when(c.isNotNull() & ~c.isin(list(r.values)), c)).alias(f"f{i}"))
-            one_pass = df.agg(*aggs)
-            for i, r in enumerate(single):
-                parts.append(_summary(r.model, r.column, r.test,
-                                      one_pass.select(F.col(f"f{i}").alias("failures"))))
+            # one scan answers all of them in one row, which then becomes a row for each
+            results = [F.struct(F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"),
+                                F.lit(r.test).alias("test"),
+                                F.col(f"f{i}").cast("long").alias("failures"))
+                       for i, r in enumerate(single)]
+            parts.append(df.agg(*aggs).select(F.inline(F.array(*results))))
         for r in model_rules:
             if r.test == "unique":
                 counted = repeated_values(df, r.column).agg(F.count(F.lit(1)).alias("failures"))

@@ -10,17 +10,14 @@ Two families:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotilla.functions.columns import normalize_code
-from flotilla.operators.enrich import bounded_broadcast
 from flotilla.operators.quality import Rule, evaluate_rules, orphans, repeated_values, values_outside
 from flotilla.plans import fleet_models as fm
 from flotilla.schemas import ESTADO_VALUES, TERRITORY_VALUES
-from flotilla.session import new_run_dir
+from flotilla.session import new_run_dir, utc_now
 from flotilla.sources.tables import append_rows, materialize_tables, read_table
 
 # Declared column tests of the fleet models, by model.
@@ -71,7 +68,8 @@ QUALITY_RULES: list[Rule] = [
 # Declared not-null columns of the assistance mart, in declaration order.
 FCT_ROAD_NOT_NULL = ["auxilio_id", "placa", "fecha_auxilio", "estado", "cedi"]
 
-AS_OF = dt.datetime(2025, 2, 1)
+# Who gets a message about alerts unless a job names others.
+ALERT_RECIPIENTS = ("fleet-operations",)
 
 
 # ---------------------------------------------------------------------------
@@ -86,24 +84,23 @@ def duplicate_ids(landing: DataFrame, key: str) -> DataFrame:
 def unknown_cedi(landing: DataFrame, geo: DataFrame) -> DataFrame:
     """Landing rows whose normalised centre is in no master version, by raw spelling.
 
-    A NULL centre is always unknown and forms one group. The master's codes
-    (a few hundred) are broadcast behind a size check.
+    A NULL centre is always unknown and forms one group.
     """
-    known = bounded_broadcast(
-        geo.select(normalize_code("cedi").alias("_code")).where(F.col("_code").isNotNull())
-           .distinct())
+    known = (geo.select(normalize_code("cedi").alias("_code")).where(F.col("_code").isNotNull())
+                .distinct())
     unknown = (landing.select("cedi", normalize_code("cedi").alias("_code"))
                       .join(known, "_code", "left_anti"))
     return (unknown.groupBy("cedi").agg(F.count(F.lit(1)).alias("total_records"))
                    .orderBy(F.col("total_records").desc(), F.col("cedi").asc_nulls_last()))
 
 
-def missing_submissions(expected: DataFrame, manifest: DataFrame, as_of=AS_OF) -> DataFrame:
+def missing_submissions(expected: DataFrame, manifest: DataFrame, as_of=None) -> DataFrame:
     """Required deliveries strictly past due with no successful load.
 
     A load counts when its status is exactly ``SUCCESS`` and it has a batch
     id. Repeated expected rows give repeated output rows.
     """
+    as_of = as_of or utc_now()
     loaded = (manifest.where((F.col("load_status") == "SUCCESS") & F.col("batch_id").isNotNull())
                       .select("dataset_name", F.col("file_date").alias("expected_date"))
                       .distinct())
@@ -206,8 +203,9 @@ def quality_suite(models: dict[str, DataFrame], rules: list[Rule] = QUALITY_RULE
                                                 "status")
 
 
-def quality_alerts(suite: DataFrame, missing: DataFrame, as_of=AS_OF) -> DataFrame:
+def quality_alerts(suite: DataFrame, missing: DataFrame, as_of=None) -> DataFrame:
     """One alert per failed test and per missing delivery, stamped ``as_of``."""
+    as_of = as_of or utc_now()
     raised = F.lit(as_of).cast("timestamp_ntz")
     tests = (suite.where(F.col("status") == "fail")
                   .select(F.lit("test_failure").alias("alert_type"),
@@ -245,7 +243,7 @@ def _models(spark, d):
     return build_models(ra, al, geo)
 
 
-def missing_submissions_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def missing_submissions_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return missing_submissions(read_table(spark, tables_dir, "expected_submissions"),
                                read_table(spark, tables_dir, "file_manifest"), as_of)
 
@@ -286,14 +284,21 @@ def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_suite(stored)
 
 
-def quality_alerts_job(spark: SparkSession, tables_dir: str, as_of=AS_OF,
-                       alerts_path: str | None = None) -> DataFrame:
-    """Run the suite and the delivery check, append the alerts to the audit table, return them."""
+def quality_alerts_job(spark: SparkSession, tables_dir: str, as_of=None,
+                       alerts_path: str | None = None, outbox_path: str | None = None,
+                       recipients: tuple[str, ...] = ALERT_RECIPIENTS) -> DataFrame:
+    """Run the suite and the delivery check, append the alerts to the audit table, return them.
+
+    A message for each recipient and type of alert goes to the outbox table.
+    """
+    as_of = as_of or utc_now()
     run = new_run_dir(spark, "quality")
     stored = store_models(*_landing(spark, tables_dir), f"{run}/models")
     alerts = quality_alerts(quality_suite(stored), missing_submissions_job(spark, tables_dir, as_of),
                             as_of)
     alerts_path = alerts_path or f"{run}/audit/quality_alerts"
     append_rows(alerts, alerts_path)
-    return spark.read.parquet(alerts_path).where(F.col("raised_at") == F.lit(as_of)
-                                                 .cast("timestamp_ntz"))
+    raised = spark.read.parquet(alerts_path).where(F.col("raised_at") == F.lit(as_of)
+                                                   .cast("timestamp_ntz"))
+    append_rows(alert_outbox(raised, list(recipients)), outbox_path or f"{run}/audit/alert_outbox")
+    return raised

@@ -254,10 +254,12 @@ def approx_distinct_plates_by_month_cedi(fct: DataFrame, lg_config_k: int = 14)
     per group in every task, and in small groups a single register
     collision already moves the estimate by several percent.)
     """
+    # the sketch passes over empty strings, so that value is counted beside it
     sketch = F.hll_sketch_agg("placa", lg_config_k)
+    empty = F.max(F.when(F.col("placa") == "", 1).otherwise(0))
     return (fct.where(F.col("fecha_auxilio").isNotNull() & F.col("placa").isNotNull())
                .groupBy(month_start("fecha_auxilio").alias("assistance_month"), "cedi")
-               .agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_plates"),
+               .agg((F.hll_sketch_estimate(sketch) + empty).cast("double").alias("distinct_plates"),
                     F.count(F.lit(1)).alias("total_records")))
 
 

@@ -16,21 +16,20 @@ from flotilla.plans import fleet_models as fm
 from flotilla.plans import fleet_quality as fq
 from flotilla.plans.fleet_ingest import LANDING_TABLE, ingest_deliveries
 from flotilla.schemas import LANDING_SCHEMAS
-from flotilla.session import new_run_dir
+from flotilla.session import new_run_dir, utc_now
 from flotilla.sources import delivery as dv
 from flotilla.sources.tables import (
     append_rows, clustered_write, clustering_report, materialize_table, materialize_tables,
     path_exists, read_table)
 
-AS_OF = fq.AS_OF
-
 def build_dataset(landing: DataFrame, geo: DataFrame, dataset: str, root: str,
-                  as_of=AS_OF, alerts_path: str | None = None) -> DataFrame:
+                  as_of=None, alerts_path: str | None = None) -> DataFrame:
     """Stage, enrich and publish one dataset's mart under ``root``, then test it.
 
     Returns the stored mart. Failed tests of the dataset's models are
     appended to ``alerts_path`` (default ``<root>/audit/quality_alerts``).
     """
+    as_of = as_of or utc_now()
     if dataset == "road_assistance":
         names = ("stg_road_assistance", "int_road_assistance_enriched", "fct_road_assistance")
         stage, enrich, publish = (fm.stg_road_assistance, fm.int_road_assistance_enriched,
@@ -95,13 +94,14 @@ def clustering_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_run(files: DataFrame, manifest: DataFrame, road_landing: DataFrame,
               rentals_landing: DataFrame, geo: DataFrame, expected: DataFrame,
-              root: str, as_of=AS_OF) -> DataFrame:
+              root: str, as_of=None) -> DataFrame:
     """Ingest new deliveries, rebuild staging and marts, test, and raise alerts.
 
     ``road_landing`` and ``rentals_landing`` are the landing tables before
     the run; new rows are landed under ``root`` and added to them. Returns
     one summary row per stored table and alert type with its row count.
     """
+    as_of = as_of or utc_now()
     spark = files.sparkSession
     load = ingest_deliveries(files, manifest, f"{root}/landing", as_of=as_of)
     landed = {}
@@ -127,7 +127,7 @@ def daily_run(files: DataFrame, manifest: DataFrame, road_landing: DataFrame,
             .groupBy("kind", "item").agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def fleet_daily_run_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def fleet_daily_run_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The whole fleet flow for one day over the given tables, in a fresh run folder."""
     def t(name):
         return read_table(spark, tables_dir, name)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from flotilla.functions.columns import (
     count_where, exact_pct, inspection_type, minutes_crossed, month_start)
-from flotilla.operators.enrich import bounded_broadcast
 from flotilla.operators.incremental import (
     high_water_mark, incremental_filter, latest_change_per_key, merge_upsert)
 from flotilla.schemas import INSPECTION_COLUMNS
@@ -29,8 +28,6 @@ YEAR_END = dt.datetime(2025, 1, 1)
 # (client_id, inspector_id, scheduled_at), NULL last, so reruns agree.
 CHANGE_ORDER = ["changed_at", "completed_at", "started_at", "status", "metadata"]
 CHANGE_TIE_BREAK = ["client_id", "inspector_id", "scheduled_at"]
-# Largest client table shipped whole to every task.
-CLIENT_BROADCAST_ROWS = 2_000_000
 
 
 def _ts(value) -> F.Column:
@@ -42,7 +39,7 @@ def _in_period(col: str, start, end) -> F.Column:
 
 
 def _clients(clients: DataFrame, cols: list[str]) -> DataFrame:
-    return bounded_broadcast(clients.select(*cols), CLIENT_BROADCAST_ROWS)
+    return clients.select(*cols)
 
 
 def dim_clients(clients: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -20,7 +21,7 @@ REQUIRED_CONF = {
 
 
 MIB = 1 << 20
-# Target bytes of one shuffle partition after adaptive coalescing.
+# Target bytes of one scan split, and of one shuffle partition after adaptive coalescing.
 ADVISORY_PARTITION_BYTES = 256 * MIB
 
 
@@ -31,27 +32,21 @@ def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     scanned columns, so the initial shuffle partition count gives each
     partition about 256 MiB of input (at least two waves of tasks), rounded
     up to whole waves; adaptive execution then coalesces the small ones.
-    Scan splits grow from 128 MiB to 512 MiB with the input so that a 100 TB
-    scan stays at a few hundred thousand tasks. A shuffle partition more
+    Scan splits hold as much, whatever the input, so a 100 TB scan stays at a
+    few hundred thousand tasks. A shuffle partition more
     than four times the advisory size (and over 1 GiB) counts as skewed and
     is split by the skew-join rule.
     """
     cores = max(1, int(total_cores))
     wanted = -(-max(0, int(input_bytes)) // ADVISORY_PARTITION_BYTES)
     partitions = max(2 * cores, -(-wanted // cores) * cores)
-    if input_bytes >= 10 * (1 << 40):
-        split = 512 * MIB
-    elif input_bytes >= 1 << 40:
-        split = 256 * MIB
-    else:
-        split = 128 * MIB
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * MIB),
-        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
     }
 
 
@@ -98,11 +93,11 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def utc_now() -> dt.datetime:
+    """The current time in UTC without a zone, as jobs stamp it unless they are given another."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/flotilla/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return it with a short plan."""
-    return df.checkpoint(eager=True)

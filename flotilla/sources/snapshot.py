@@ -9,10 +9,8 @@ arrive between the bounds query and the reads.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def key_range_predicates(key: str, lo: int, hi: int, num_ranges: int) -> list[str]:
@@ -49,9 +47,7 @@ def database_snapshot(spark: SparkSession, url: str, table: str, key: str,
 def range_split_read(source: DataFrame, key: str, num_ranges: int) -> DataFrame:
     """The same range split over a DataFrame source (for example a Parquet export).
 
-    Each range is a separate filtered read whose predicate reaches the scan,
-    so Parquet row groups outside the range are skipped.
+    One scan is dealt into ``num_ranges`` ranges of the key, so the plan is as
+    small for many ranges as for few.
     """
-    bounds = source.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    preds = key_range_predicates(key, bounds["lo"], bounds["hi"], num_ranges)
-    return reduce(DataFrame.unionByName, [source.where(p) for p in preds])
+    return source.repartitionByRange(num_ranges, key)

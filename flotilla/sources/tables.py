@@ -104,10 +104,11 @@ def clustered_write(df: DataFrame, path: str, partition_col: str, sort_cols: lis
     holds a contiguous slice: files of one month do not overlap on the sort
     column, a filter on the month prunes folders and a filter on the sort
     column skips row groups by their statistics. Range partitioning samples
-    the keys, so a hot month is spread over several tasks instead of one.
+    the keys, and a hash of the row breaks ties, so even rows of one month and
+    one sort key are spread over several tasks.
     """
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = (df.repartitionByRange(int(n), F.col(partition_col), *[F.col(c) for c in sort_cols])
+    laid_out = (df.repartitionByRange(int(n), partition_col, *sort_cols, F.xxhash64(*df.columns))
                   .sortWithinPartitions(partition_col, *sort_cols))
     (laid_out.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flotilla.functions.columns import normalize_code, trim_spaces
-from flotilla.operators.enrich import bounded_broadcast
 from flotilla.plans.fleet_models import stg_geo_distribution
 from flotilla.schemas import NO_OPERATOR, NO_TERRITORY
 from flotilla.streaming.latest_version import latest_version_deltas
@@ -50,9 +49,8 @@ def rental_deltas(landing_stream: DataFrame) -> DataFrame:
 
 def fold_assistance(previous: DataFrame | None, deltas: DataFrame, geo_stg: DataFrame) -> DataFrame:
     """The net assistance aggregate after adding one batch of signed rows."""
-    geo = bounded_broadcast(geo_stg.where(F.col("cedi").isNotNull())
-                            .select(F.col("cedi").alias("_cedi"), "territory",
-                                    "logistic_operator"))
+    geo = geo_stg.where(F.col("cedi").isNotNull()).select(
+        F.col("cedi").alias("_cedi"), "territory", "logistic_operator")
     estado = F.col("_estado")
     sign = F.col("sign").cast("long")
     batch = (deltas.where(F.col("_month").isNotNull())

@@ -66,7 +66,7 @@ def read_inspections(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_delivery_ingest(files_stream: DataFrame, manifest: DataFrame, root: str,
-                          checkpoint: str, as_of: dt.datetime = dv.AS_OF,
+                          checkpoint: str, as_of: dt.datetime | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
     """Land delivery files as they arrive, keeping the manifest of every file.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from compare import assert_same_rows, duck_for, tables_dir
 from flotilla.plans import fleet_quality as fq
+from flotilla.session import new_run_dir
 from flotilla.plans import fleet_quality_sql as sql
 
 SCALES = ["sf0.01", "odd"]
@@ -28,7 +31,8 @@ CASES = [
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_quality_job_matches_sql(spark, scale, job, query):
     d = tables_dir(scale)
-    assert_same_rows(job(spark, d), duck_for(d), query)
+    given = {"as_of": dt.datetime(2025, 2, 1)} if job in (fq.missing_submissions_job, fq.quality_alerts_job) else {}
+    assert_same_rows(job(spark, d, **given), duck_for(d), query)
 
 
 def test_rule_set_has_all_declared_tests():
@@ -53,3 +57,11 @@ def test_unknown_centre_edge_cases(spark):
                                   "cedi string")
     got = {r["cedi"]: r["total_records"] for r in fq.unknown_cedi(facts, geo).collect()}
     assert got == {"x": 1, "X": 1, None: 1, "BOG\t": 1}
+
+
+def test_each_recipient_gets_a_message_per_type_of_alert(spark):
+    out = new_run_dir(spark, "test-outbox")
+    alerts = fq.quality_alerts_job(spark, tables_dir("sf0.001"), as_of=dt.datetime(2025, 2, 1), outbox_path=out,
+                                   recipients=("a", "b"))
+    want = {(r.alert_type, who, r["count"]) for r in alerts.groupBy("alert_type").count().collect() for who in "ab"}
+    assert {(r.alert_type, r.recipient, r.alerts) for r in spark.read.parquet(out).collect()} == want

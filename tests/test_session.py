@@ -10,7 +10,7 @@ TIB = 1 << 40
 def test_small_input_keeps_two_waves_of_tasks():
     conf = sizing_conf(50 * MIB, 8)
     assert conf["spark.sql.shuffle.partitions"] == "16"
-    assert conf["spark.sql.files.maxPartitionBytes"] == str(128 * MIB)
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(256 * MIB)
 
 
 def test_large_input_gives_whole_waves_of_advisory_sized_partitions():
@@ -21,10 +21,4 @@ def test_large_input_gives_whole_waves_of_advisory_sized_partitions():
     assert n * ADVISORY_PARTITION_BYTES >= 100 * TIB
     assert (n - cores) * ADVISORY_PARTITION_BYTES < 100 * TIB
     assert conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(n)
-    assert conf["spark.sql.files.maxPartitionBytes"] == str(512 * MIB)
-
-
-def test_split_size_grows_with_input():
-    sizes = [int(sizing_conf(b, 100)["spark.sql.files.maxPartitionBytes"])
-             for b in (TIB // 2, 2 * TIB, 20 * TIB)]
-    assert sizes == sorted(sizes) and len(set(sizes)) == 3
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(256 * MIB)
