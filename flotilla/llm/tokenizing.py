@@ -19,7 +19,7 @@ from flotilla.llm.text_arrays import row_blocks, utf8_rows
 
 # Text bytes whose distinct units are sought together, and whose ids are laid out at once;
 # a longer text is handled alone.
-TEXT_BYTES, LAYOUT_BYTES = 1 << 24, 1 << 22
+TEXT_BYTES, LAYOUT_BYTES = 1 << 23, 1 << 22
 # Distinct units encoded at once.
 ENCODED_UNITS = 20_000
 
