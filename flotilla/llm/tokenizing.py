@@ -20,6 +20,8 @@ from flotilla.llm.text_arrays import row_blocks, utf8_rows
 # Text bytes whose distinct units are sought together, and whose ids are laid out at once;
 # a longer text is handled alone.
 TEXT_BYTES, LAYOUT_BYTES = 1 << 23, 1 << 22
+# Units whose ids a process remembers, about.
+KNOWN_UNITS = 200_000
 # Distinct units encoded at once.
 ENCODED_UNITS = 20_000
 
@@ -32,6 +34,12 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@lru_cache(maxsize=1)
+def _known_units(path: str) -> dict[str, tuple[int, ...]]:
+    """Ids of units that this process has met, for the tokenizer at ``path``."""
+    return {}
+
+
 def _unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where each text may be cut without changing its ids.
 
@@ -67,10 +75,15 @@ def encode_rows(texts: pa.Array, path: str, end_id: int | None = None
     at which each row's ids start. Strings of special tokens inside a text are
     read as the vocabulary file says.
     """
-    tokenizer = load_tokenizer(path)
+    tokenizer, known = load_tokenizer(path), _known_units(path)
 
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch(units, add_special_tokens=False)]
+        new = [x for x in units if x not in known]
+        found = {x: tuple(e.ids) for x, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False))}
+        ids = [known[x] if x in known else found[x] for x in units]
+        # frequent units come early, so the first ones are the ones to remember
+        if len(known) < KNOWN_UNITS:
+            known.update((x, found[x]) for x in new if len(x) < 40)
         return np.fromiter((i for x in ids for i in x), np.uint32), np.array([len(x) for x in ids])
 
     data, offsets = utf8_rows(texts)
