@@ -1,7 +1,7 @@
 """SentencePiece ids of whole texts and the way back, by suffix-array matching.
 
-The texts of a batch are cut before spaces, and each distinct unit is encoded
-once. All units stand in one array whose suffixes are sorted; a binary search
+The texts of a batch are cut before spaces, and a process encodes most distinct
+units only once. All new units stand in one array whose suffixes are sorted; a binary search
 for each piece of the model gives the range of its occurrences. These are the
 edges from which a left-to-right pass chooses: of all pieces that end at a
 place, exactly one can follow the last piece of what stands before it without
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotilla.llm.text_arrays import utf8_rows
-from flotilla.llm.tokenizing import encode_units
+from flotilla.llm.tokenizing import UnitEncoder, encode_units
 from flotilla.sources.tables import read_table
 
 SPACE = "▁"
@@ -75,6 +75,7 @@ class PieceModel:
             low[row, :len(own)] = high[row, :len(own)] = own
         self.low, self.high = _keys(low.reshape(-1), width)[::width], _keys(high.reshape(-1), width)[::width]
         self.borders: dict[int, bool] = {}
+        self.unit_encoder = UnitEncoder(self.encode, UNITS)
 
     def merged(self, text: str) -> list[tuple]:
         """Merge trees of ``text``: the best pair first, of equal ones the leftmost."""
@@ -263,8 +264,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             cut = np.append((data == 0x20) | (data == 0x0A), False)
             cut[1:] |= data == 0x0A
             cut[offsets] = True
-            for low, ids, rows in encode_units(data, offsets, np.flatnonzero(cut[:-1]), model.encode,
-                                               at_once=UNITS):
+            for low, ids, rows in encode_units(data, offsets, np.flatnonzero(cut[:-1]), model.unit_encoder):
                 ids, rows = model.join_spaces(ids, rows)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, len(rows) - 1),

@@ -9,7 +9,6 @@ never occur inside a multi-byte UTF-8 character. Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,19 +68,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-@lru_cache(maxsize=1)
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
+_LOW_BITS = 16
+
+
+def _power_tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` for the low and for the high bits of an exponent below 2**32."""
     tables = []
-    for base in (_BASE, _BASE_INVERSE):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        tables.append(np.cumprod(powers, dtype=np.uint64))
+    for step in (base, pow(base, 1 << _LOW_BITS, 1 << 64)):
+        table = np.full(1 << _LOW_BITS, step, np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table, dtype=np.uint64))
     return tables[0], tables[1]
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for at least ``size`` positions."""
-    return _power_table(1 << max(20, int(size).bit_length()))
+_POWERS, _INVERSE_POWERS = _power_tables(_BASE), _power_tables(_BASE_INVERSE)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -96,14 +96,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial hash of the bytes, from which any span's hash follows."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(len(data) + 1)[0][:len(data)], out=sums[1:])
-    return sums
+    low, high = _POWERS
+    for k in range(0, len(data), len(low)):
+        part = data[k:k + len(low)]
+        np.multiply(_BYTE_VALUES[part] * low[:len(part)], high[k >> _LOW_BITS], out=sums[k + 1:k + 1 + len(part)])
+    return np.cumsum(sums, out=sums)
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hash of each span; equal bytes give equal hashes wherever they stand."""
-    inverse = powers(len(sums))[1]
-    return mix((sums[end] - sums[start]) * inverse[start])
+    low, high = _INVERSE_POWERS
+    return mix((sums[end] - sums[start]) * low[start & (len(low) - 1)] * high[start >> _LOW_BITS])
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

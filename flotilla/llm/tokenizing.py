@@ -2,8 +2,8 @@
 
 Vocabularies that split texts into words, numbers and symbols before merging
 never build a token across certain places, such as a single space between two
-visible characters. Texts are cut there and each distinct unit is encoded
-once per batch. The ids are those of the whole text.
+visible characters. Texts are cut there, and each process encodes most
+distinct units only once. The ids are those of the whole text.
 """
 
 from __future__ import annotations
@@ -11,17 +11,20 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from flotilla.llm.text_arrays import row_blocks, utf8_rows
+from flotilla.llm.text_arrays import prefix_sums, row_blocks, span_hashes, utf8_rows
 
 # Text bytes whose distinct units are sought together, and whose ids are laid out at once;
 # a longer text is handled alone.
 TEXT_BYTES, LAYOUT_BYTES = 1 << 23, 1 << 22
-# Units whose ids a process remembers, about.
-KNOWN_UNITS = 200_000
+# Units whose ids a process remembers, about, and the bytes below which a unit is worth it.
+KNOWN_UNITS, KNOWN_BYTES = 1_000_000, 40
+# Distinct units looked up at once.
+SOUGHT_UNITS = 100_000
 # Distinct units encoded at once.
 ENCODED_UNITS = 20_000
 
@@ -34,10 +37,65 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+class UnitEncoder:
+    """Encodes units of text and remembers the ids of short ones, by a 64-bit hash of their bytes.
+
+    ``encode`` gets up to ``at_once`` strings and returns their ids in one
+    array and how many each has.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], at_once: int):
+        self.encode, self.at_once = encode, at_once
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        # where the ids of each hash start, and how many there are
+        self.first, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def __call__(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``units`` in one array, and how many each has."""
+        data, offsets = utf8_rows(units)
+        hashes = span_hashes(prefix_sums(data), offsets[:-1], offsets[1:])
+        short = np.diff(offsets) < KNOWN_BYTES
+        at = np.searchsorted(self.hashes, hashes)
+        seen = short & (np.append(self.hashes, np.uint64(0))[at] == hashes) & (at < len(self.hashes))
+        new = np.flatnonzero(~seen)
+        found = [self.encode(units.take(pa.array(new[k:k + self.at_once])).to_pylist())
+                 for k in range(0, len(new), self.at_once)]
+        new_ids, new_counts = _joined([x for x, _ in found], np.uint32), _joined([x for _, x in found], np.int64)
+
+        first, counts = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        first[seen], counts[seen] = self.first[at[seen]], self.counts[at[seen]]
+        first[new], counts[new] = len(self.ids) + np.cumsum(new_counts) - new_counts, new_counts
+        ends = np.cumsum(counts)
+        source = np.repeat(first - (ends - counts), counts) + np.arange(counts.sum())
+        ids = np.concatenate([self.ids, new_ids])[source]
+        # frequent units come early, so the first ones are the ones to remember
+        if len(self.hashes) < KNOWN_UNITS:
+            self._remember(hashes[new], new_ids, new_counts, short[new])
+        return ids, counts
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray, short: np.ndarray) -> None:
+        ids, hashes, counts = ids[np.repeat(short, counts)], hashes[short], counts[short]
+        every = np.concatenate([self.hashes, hashes])
+        order = np.argsort(every, kind="stable")
+        self.hashes = every[order]
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(counts) - counts])[order]
+        self.counts = np.concatenate([self.counts, counts])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+
 @lru_cache(maxsize=1)
-def _known_units(path: str) -> dict[str, tuple[int, ...]]:
-    """Ids of units that this process has met, for the tokenizer at ``path``."""
-    return {}
+def _unit_encoder(path: str) -> UnitEncoder:
+    tokenizer = load_tokenizer(path)
+
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x.ids for x in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids], np.int64)
+
+    return UnitEncoder(encode, ENCODED_UNITS)
 
 
 def _unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -75,46 +133,34 @@ def encode_rows(texts: pa.Array, path: str, end_id: int | None = None
     at which each row's ids start. Strings of special tokens inside a text are
     read as the vocabulary file says.
     """
-    tokenizer, known = load_tokenizer(path), _known_units(path)
-
-    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        new = [x for x in units if x not in known]
-        found = {x: tuple(e.ids) for x, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False))}
-        ids = [known[x] if x in known else found[x] for x in units]
-        # frequent units come early, so the first ones are the ones to remember
-        if len(known) < KNOWN_UNITS:
-            known.update((x, found[x]) for x in new if len(x) < 40)
-        return np.fromiter((i for x in ids for i in x), np.uint32), np.array([len(x) for x in ids])
-
+    encode = _unit_encoder(path)
     data, offsets = utf8_rows(texts)
-    return encode_units(data, offsets, _unit_starts(data, offsets), encode, end_id)
+    for low, high in row_blocks(offsets, TEXT_BYTES):
+        block, rows = data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
+        for first, ids, ends in encode_units(block, rows, _unit_starts(block, rows), encode, end_id):
+            yield low + first, ids, ends
 
 
 def encode_units(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray,
-                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None,
-                 at_once: int = ENCODED_UNITS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Ids of texts that are cut into units at ``starts``; yields runs as :func:`encode_rows`.
-
-    ``encode`` gets up to ``at_once`` distinct units and returns their ids in
-    one array and how many each has.
-    """
+                 encode: UnitEncoder, end_id: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Ids of texts that are cut into units at ``starts``; yields runs as :func:`encode_rows`."""
     for low, high in row_blocks(offsets, TEXT_BYTES):
         a, b = np.searchsorted(starts, [offsets[low], offsets[high]])
         for first, ids, rows in _encode_block(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low],
-                                              starts[a:b] - offsets[low], encode, end_id, at_once):
+                                              starts[a:b] - offsets[low], encode, end_id):
             yield low + first, ids, rows
 
 
-def _encode_block(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, encode: Callable,
-                  end_id: int | None, at_once: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _encode_block(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, encode: UnitEncoder,
+                  end_id: int | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     bounds = np.append(starts, len(data)).astype(np.int64)
     units = pa.Array.from_buffers(pa.large_string(), len(starts),
                                   [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
     coded = units.dictionary_encode()
     unit_of = np.asarray(coded.indices)
     pieces, lengths = [np.zeros(0, np.uint32)], np.zeros(len(coded.dictionary), np.int64)
-    for low in range(0, len(lengths), at_once):
-        ids, counts = encode(coded.dictionary.slice(low, at_once).to_pylist())
+    for low in range(0, len(lengths), SOUGHT_UNITS):
+        ids, counts = encode(coded.dictionary.slice(low, SOUGHT_UNITS))
         lengths[low:low + len(counts)] = counts
         pieces.append(ids)
     unit_ids = np.concatenate(pieces)
