@@ -32,6 +32,11 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(values.astype(np.float64) + 1)).astype(np.int64)
 
 
+def _word(width: int) -> np.dtype:
+    """The smallest big-endian integer that holds ``width`` bits."""
+    return np.dtype(">u2" if width <= 16 else ">u4")
+
+
 def encode_blocks(ids: np.ndarray) -> bytes:
     """Pack unsigned 32-bit ids: their count, the index of blocks, then the blocks."""
     count = len(ids)
@@ -48,12 +53,12 @@ def encode_blocks(ids: np.ndarray) -> bytes:
     high = (table.astype(np.uint64) >> width[:, None].astype(np.uint64)).astype(np.uint32)
     outliers = np.count_nonzero(high, axis=1)
     packed: list[bytes] = [b""] * blocks
-    for w in np.unique(width):
+    for w in np.unique(width).tolist():
         own = np.flatnonzero(width == w)
         if w:
-            bits = np.unpackbits(table[own].astype(">u4").view(np.uint8), axis=1)
-            rows = np.packbits(bits.reshape(len(own), BLOCK_IDS, 32)[:, :, 32 - w:]
-                               .reshape(len(own), -1), axis=1)
+            word = _word(w)
+            bits = np.unpackbits(table[own].astype(word).view(np.uint8), axis=1)
+            rows = np.packbits(bits.reshape(len(own), BLOCK_IDS, -1)[:, :, -w:].reshape(len(own), -1), axis=1)
             for k, row in zip(own, rows):
                 packed[k] = row.tobytes()
     for k in np.flatnonzero(outliers):
@@ -79,9 +84,10 @@ def decode_blocks(data: bytes) -> np.ndarray:
         if w:
             size = BLOCK_IDS * w // 8
             rows = body[index["start"][own].astype(np.int64)[:, None] + np.arange(size)]
-            bits = np.zeros((len(own), BLOCK_IDS, 32), np.uint8)
-            bits[:, :, 32 - w:] = np.unpackbits(rows, axis=1).reshape(len(own), BLOCK_IDS, w)
-            table[own] = np.packbits(bits.reshape(len(own), -1), axis=1).view(">u4")
+            word = _word(w)
+            bits = np.zeros((len(own), BLOCK_IDS, 8 * word.itemsize), np.uint8)
+            bits[:, :, -w:] = np.unpackbits(rows, axis=1).reshape(len(own), BLOCK_IDS, w)
+            table[own] = np.packbits(bits.reshape(len(own), -1), axis=1).view(word)
     for k in np.flatnonzero(index["exceptions"]):
         n, w = int(index["exceptions"][k]), int(index["width"][k])
         at = int(index["start"][k]) + BLOCK_IDS * w // 8
