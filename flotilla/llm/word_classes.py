@@ -1,8 +1,9 @@
 """Scores texts with a class-based bigram model that is learned from the corpus.
 
-The most frequent words are grouped by exchange: each moves to the class that
-makes the text likeliest until none gains. Every other word then joins the
-class that fits its neighbours best. A word's probability is that of its class
+Words are grouped by exchange. The most frequent ones begin: each moves to the
+class that makes the text likeliest. Then all words of the corpus take part: in
+each round, words move to the class that fits the classes of their neighbours
+best, and the counts of class pairs follow them. A word's probability is that of its class
 after the class before, times the word's share of its class. Half a count of
 every known word is kept for unknown ones.
 
@@ -20,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotilla.llm.text_arrays import hashed_words, row_blocks, utf8_rows
-from flotilla.session import new_run_dir
+from flotilla.session import new_run_dir, shuffles_removed
 from flotilla.sources.tables import materialize_table, read_table
 
-# Words grouped by exchange, and the classes that all words are in.
+# Words that the exchange begins with, and the classes that all words are in.
 EXCHANGED_WORDS, CLASSES = 1024, 32
 EXCHANGE_ROUNDS = 8
+# Rounds over all words after each has a class; a word can move in every second one.
+WORD_ROUNDS = 8
 # The end of a text has a class of its own and counts as hash 0; UNKNOWN stands for words without a class.
 END, UNKNOWN = CLASSES, CLASSES + 1
 CHUNK_BYTES = 1 << 24
@@ -33,6 +36,8 @@ CHUNK_BYTES = 1 << 24
 TRANSITION_PRIOR = 20.0
 
 _LEARNED = np.dtype([("total", "<u8"), ("class", "u1")])
+_NEIGHBOURS = ["slice", "chunk", "words", "classes", "before_cells", "before_classes", "before_counts",
+               "after_cells", "after_classes", "after_counts"]
 
 
 def _binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -185,65 +190,111 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES, rounds: int =
     return own
 
 
-def _classified(chunks: DataFrame, slices: int, frequent: np.ndarray, classes: np.ndarray,
-                follows: np.ndarray) -> DataFrame:
-    """Total and class of each chunk's words, by slice; chunk -1 has the sums of a slice's classes."""
-    member = np.eye(CLASSES + 1)[classes]
-    pairs = member.T @ follows @ member + 0.1
-    # how well a neighbour's class before and after a word fits each class
-    fits = [np.log(pairs / pairs.sum(axis=0))[:, :CLASSES],
-            np.log(pairs / pairs.sum(axis=1, keepdims=True)).T[:, :CLASSES]]
-    prior = np.log(pairs.sum(axis=0)[:CLASSES] / pairs.sum())
-    class_of = np.append(classes, UNKNOWN)
+def _neighbours(row: dict, classes: np.ndarray, slices: int) -> pa.RecordBatch:
+    """By slice, a chunk's words, their classes, and how often each class stands before and after them."""
+    words, tokens, learned = _read_chunk(row)
+    around = np.concatenate([[END], classes[tokens], [END]])
+    bounds = _slice_bounds(words, slices)
+    columns = [pa.array(np.arange(slices)), pa.array(np.full(slices, row["chunk"])),
+               _binary_slices(words, bounds), _binary_slices(classes.astype(np.uint8), bounds)]
+    places = tokens[learned].astype(np.int64) * (UNKNOWN + 1)
+    for near in (around[:-2], around[2:]):
+        counts = np.bincount(places + near[learned], minlength=len(words) * (UNKNOWN + 1))
+        cells = np.flatnonzero(counts)
+        of, near_class = np.divmod(cells, UNKNOWN + 1)
+        ends = np.searchsorted(of, bounds)
+        columns += [_binary_slices(np.bincount(of, minlength=len(words)).astype(np.uint8), bounds),
+                    _binary_slices(near_class.astype(np.uint8), ends), _binary_slices(counts[cells].astype("<u4"), ends)]
+    return pa.RecordBatch.from_arrays(columns, names=_NEIGHBOURS)
+
+
+def best_classes(before: np.ndarray, after: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class that fits each word's neighbours best, given how often each class follows each other one.
+
+    ``before`` and ``after`` count the classes next to each word; a word without
+    classed neighbours gets the class with most tokens.
+    """
+    pairs = pairs + 0.1
+    scores = before @ np.log(pairs / pairs.sum(axis=0))[:, :CLASSES]
+    scores += after @ np.log(pairs / pairs.sum(axis=1, keepdims=True)).T[:, :CLASSES]
+    alone = before.sum(axis=1) + after.sum(axis=1) == 0
+    return np.where(alone, pairs.sum(axis=0)[:CLASSES].argmax(), scores.argmax(axis=1))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            words, tokens, learned = _read_chunk(row)
-            place = _places(words, frequent)
-            around = np.concatenate([[END], class_of[place][tokens], [END]]).astype(np.uint8)
-            counts = np.bincount(tokens[learned], minlength=len(words)).astype("<u8")
-            rare = np.flatnonzero(learned & (place[tokens] < 0))
-            rare = rare[np.argsort(tokens[rare], kind="stable")]
-            bounds = _slice_bounds(words, slices)
-            ends = np.searchsorted(tokens[rare], bounds)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(slices)), pa.array(np.full(slices, row["chunk"])), _binary_slices(words, bounds),
-                _binary_slices(counts, bounds), _binary_slices(around[rare], ends),
-                _binary_slices(around[rare + 2], ends)],
-                names=["slice", "chunk", "words", "counts", "before", "after"])
-
-    def classify(table: pa.Table) -> pa.Table:
-        every = np.frombuffer(b"".join(table["words"].to_pylist()), "<u8")
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u8")
-        words, at = np.unique(every, return_inverse=True)
-        place = _places(words, frequent)
-        occurrence = np.repeat(at, np.where(place[at] < 0, counts, 0).astype(np.int64))
-        scores = np.tile(prior, (len(words), 1))
-        for name, fit in zip(("before", "after"), fits):
-            near = np.frombuffer(b"".join(table[name].to_pylist()), np.uint8)
-            known = near != UNKNOWN
-            seen = np.bincount(occurrence[known] * len(fit) + near[known], minlength=len(words) * len(fit))
-            scores += seen.reshape(-1, len(fit)) @ fit
+
+def _moved(near: DataFrame, pairs: np.ndarray, turn: int) -> DataFrame:
+    """Total and new class of each chunk's words, by slice; chunk -1 has the sums of a slice's classes.
+
+    Words without a class get one. Of the others every second one can move, in
+    turns: if words that stand together all moved at once, they would miss each other.
+    """
+    size = UNKNOWN + 1
+
+    def move(table: pa.Table) -> pa.Table:
+        def read(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+        words, first, at = np.unique(read("words", "<u8"), return_index=True, return_inverse=True)
+        own = read("classes", "u1")[first]
+        seen = []
+        for side in ("before", "after"):
+            cells = np.repeat(at, read(f"{side}_cells", "u1")) * size + read(f"{side}_classes", "u1")
+            seen.append(np.bincount(cells, read(f"{side}_counts", "<u4"), len(words) * size).reshape(-1, size))
+        free = (own == UNKNOWN) | ((own != END) & (words % np.uint64(2) == turn % 2))
         learned = np.zeros(len(words), _LEARNED)
-        learned["total"] = np.bincount(at, counts, len(words))
-        learned["class"] = np.where(place < 0, scores.argmax(axis=1), class_of[place])
+        learned["total"] = seen[0].sum(axis=1)
+        learned["class"] = np.where(free, best_classes(seen[0][:, :UNKNOWN], seen[1][:, :UNKNOWN], pairs), own)
         learned["class"][learned["total"] == 0] = UNKNOWN
         bounds = np.concatenate([[0], np.cumsum([len(x) // 8 for x in table["words"].to_pylist()])])
-        sums = np.stack([np.bincount(learned["class"], learned["total"], UNKNOWN + 1),
-                         np.bincount(learned["class"], minlength=UNKNOWN + 1)]).astype("<u8")
-        rows = _binary_slices(learned[at], bounds).to_pylist() + [sums.tobytes()]
+        sums = np.stack([np.bincount(learned["class"], x, size) for x in (
+            learned["total"], np.ones(len(words)), *seen[0].T)]).astype("<u8")
         return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), -1]),
-                         "slice": pa.array([*table["slice"].to_pylist(), -1]), "found": pa.array(rows)})
+                         "slice": pa.array([*table["slice"].to_pylist(), -1]),
+                         "classes": pa.array(_binary_slices(learned["class"][at], bounds).to_pylist() + [sums.tobytes()]),
+                         "totals": pa.array(_binary_slices(learned["total"][at], bounds).to_pylist() + [b""])})
+
+    return near.groupBy("slice").applyInArrow(move, "chunk long, slice long, classes binary, totals binary")
+
+
+def _exchanged(chunks: DataFrame, slices: int, folder: str) -> tuple[DataFrame, np.ndarray]:
+    """Class and total of each chunk's words after all rounds, and the tokens and words of each class."""
+    frequent = _frequent_words(chunks, slices)
+    follows = _successor_counts(chunks, frequent)
+    first = exchange_classes(follows)
+    member = np.eye(CLASSES + 1)[first]
+    pairs = member.T @ follows @ member
+    kind = ", ".join(f"{c} {'long' if c in ('slice', 'chunk') else 'binary'}" for c in _NEIGHBOURS)
+    rows = chunks.select("chunk", "learned", "lengths", "words", "tokens")
 
-    return (chunks.mapInArrow(gather, "slice long, chunk long, words binary, counts binary, before binary, after binary")
-                  .groupBy("slice").applyInArrow(classify, "chunk long, slice long, found binary"))
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            places = _places(np.frombuffer(row["words"], "<u8"), frequent)
+            yield _neighbours(row, np.append(first, UNKNOWN)[places], slices)
+
+    def again(left: pa.Table, right: pa.Table) -> pa.Table:
+        classes = np.frombuffer(b"".join(right.sort_by("slice")["classes"].to_pylist()), np.uint8)
+        return pa.Table.from_batches([_neighbours(left.to_pylist()[0], classes, slices)])
+
+    near = rows.mapInArrow(begin, kind)
+    for turn in range(WORD_ROUNDS + 1):
+        found = _moved(near, pairs, turn)
+        found = materialize_table(found if turn == WORD_ROUNDS else found.drop("totals"), f"{folder}/words-{turn}")
+        sums = np.zeros((UNKNOWN + 3, UNKNOWN + 1))
+        for r in found.where("chunk < 0").select("classes").mapInArrow(_summed, "classes binary").collect():
+            sums += np.frombuffer(r.classes, "<u8").reshape(sums.shape)
+        pairs = sums[2:2 + UNKNOWN, :UNKNOWN]
+        near = rows.groupBy("chunk").cogroup(
+            found.where("chunk >= 0").select("chunk", "slice", "classes").groupBy("chunk")).applyInArrow(again, kind)
+    return found, sums[:2]
 
 
 def _with_classes(chunks: DataFrame, found: DataFrame) -> DataFrame:
     """Chunks with what was learned about their words in place of the words."""
     def put(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        parts = right.sort_by("slice")["found"].to_pylist()
-        return left.select(["doc_ids", "learned", "lengths", "tokens"]).append_column("found", pa.array([b"".join(parts)]))
+        right = right.sort_by("slice")
+        classes, totals = (b"".join(right[c].to_pylist()) for c in ("classes", "totals"))
+        learned = np.zeros(len(classes), _LEARNED)
+        learned["class"], learned["total"] = np.frombuffer(classes, np.uint8), np.frombuffer(totals, "<u8")
+        return left.select(["doc_ids", "learned", "lengths", "tokens"]).append_column("found", pa.array([learned.tobytes()]))
 
     return chunks.select("chunk", "doc_ids", "learned", "lengths", "tokens").groupBy("chunk").cogroup(
         found.where("chunk >= 0").groupBy("chunk")).applyInArrow(
@@ -286,14 +337,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     folder = new_run_dir(docs.sparkSession, "word-classes")
     chunks = materialize_table(_chunks(docs), f"{folder}/chunks")
     slices = max(256, chunks.count() // 8)
-    frequent = _frequent_words(chunks, slices)
-    follows = _successor_counts(chunks, frequent)
-    found = materialize_table(_classified(chunks, slices, frequent, exchange_classes(follows), follows), f"{folder}/words")
-    sums = np.zeros((2, UNKNOWN + 1))
-    sizes = found.where("chunk < 0").select("found").mapInArrow(_summed, "found binary")
-    for r in sizes.collect():
-        sums += np.frombuffer(r.found, "<u8").reshape(2, -1)
-    texts = materialize_table(_with_classes(chunks, found), f"{folder}/texts")
+    with shuffles_removed(docs.sparkSession):
+        found, sums = _exchanged(chunks, slices, folder)
+        texts = materialize_table(_with_classes(chunks, found), f"{folder}/texts")
     transitions = _transitions(texts)[:END + 1, :END + 1]
 
     totals, words = sums[:, :END + 1]
@@ -331,8 +377,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sum of all rows of a task, so that the driver gets one from each."""
-    total = sum((np.frombuffer(row["found"], "<u8") for row in _rows(batches)), np.zeros(2 * UNKNOWN + 2, "<u8"))
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["found"])
+    total = np.zeros((UNKNOWN + 3) * (UNKNOWN + 1), "<u8")
+    for row in _rows(batches):
+        total += np.frombuffer(row["classes"], "<u8")
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["classes"])
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

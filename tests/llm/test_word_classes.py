@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from flotilla.llm import word_classes
 from flotilla.llm.word_classes import exchange_classes, language_scores, score_texts
 
 
@@ -68,3 +70,20 @@ def test_exchange_finds_words_that_stand_alike():
     classes = exchange_classes(follows, 2)
     assert len(set(classes[:20])) == len(set(classes[20:40])) == 1
     assert classes[0] != classes[20] and classes[40] == 2
+
+
+def test_words_that_never_meet_a_frequent_one_are_exchanged_too(spark, monkeypatch):
+    # Made up for the test: words of two kinds take turns, and the most frequent word stands in other texts.
+    rng = random.Random(4)
+    kinds = [[f"{k}{n}" for n in range(60)] for k in "xy"]
+
+    def text(first: int, step: int) -> str:
+        return " ".join(rng.choice(kinds[(first + step * k) % 2]) for k in range(30))
+
+    rows = [(k, text(k % 2, 1), True) for k in range(300)] + [(1000 + k, "often " * 90, True) for k in range(300)]
+    rows += [(2000 + k, text(k % 2, 1), False) for k in range(40)] + [(3000 + k, text(k % 2, 0), False) for k in range(40)]
+    monkeypatch.setattr(word_classes, "EXCHANGED_WORDS", 1)
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(
+        rows, "doc_id long, text string, learned boolean")).collect()}
+    usual, unusual = (sum(scores[low + k] for k in range(40)) / 1200 for low in (2000, 3000))
+    assert usual > unusual + 0.5
