@@ -8,14 +8,18 @@ the share of chains they have in common.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from flotilla.llm.text_arrays import (hashed_words, mix, prefix_sums, row_blocks, span_hashes,
                                       utf8_rows)
+from flotilla.session import new_run_dir
+from flotilla.sources.tables import materialize_table
 
 # Content words in a chain; one at the end of a text may be shorter.
 CHAIN_WORDS = 3
@@ -101,7 +105,7 @@ def likeness(left: pa.Array, right: pa.Array, least: float = 0.0) -> np.ndarray:
         keys.append((np.repeat(np.arange(len(column), dtype=np.uint64), sizes[-1]) << np.uint64(32))
                     | np.ascontiguousarray(data).view("<u4"))
     shorter, longer = np.minimum(*sizes), np.maximum(*sizes)
-    possible = shorter >= least * longer
+    possible = shorter >= least * longer * (1 - 1e-12)
     keys = [k[np.repeat(possible, n)] for k, n in zip(keys, sizes)]
     both = np.intersect1d(*keys, assume_unique=True) >> np.uint64(32)
     shared = np.bincount(both.astype(np.int64), minlength=len(left))
@@ -130,3 +134,59 @@ def fingerprint_texts(table: DataFrame, columns: dict[str, str],
     kinds = [f"`{c}` {table.schema[c].dataType.simpleString()}" for c in kept]
     kinds += [f"`{name}` binary" for name in columns.values()] + [f"`{name}` double" for name in compared]
     return table.mapInArrow(convert, ", ".join(kinds))
+
+
+def _chains(prints: DataFrame) -> DataFrame:
+    """``doc_id``, ``n``, the number of chains, and one row for each ``chain``."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8_rows(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
+                pa.array(offsets // 4, pa.int32()), pa.array(np.frombuffer(data.tobytes(), "<i4")))],
+                names=["doc_id", "chains"])
+
+    rows = prints.select("doc_id", "fingerprint").mapInArrow(split, "doc_id long, chains array<int>")
+    return rows.select("doc_id", F.size("chains").cast("long").alias("n"), F.explode("chains").alias("chain"))
+
+
+def similar_fingerprints(prints: DataFrame, percent: int = 50) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents whose fingerprints are alike, and their ``likeness``.
+
+    ``prints`` needs an integer ``doc_id``, each value once, and ``fingerprint``.
+    Of documents with equal fingerprints each is paired with the smallest id,
+    and only that one with other documents. Empty fingerprints pair with nothing.
+
+    Fingerprints are partitioned by length, so that those alike by ``percent``
+    in a hundred are in the same partition or the next one. There they meet if
+    they share one of their rarest chains: as many as can't all be missing in
+    a fingerprint that is alike enough.
+    """
+    folder = new_run_dir(prints.sparkSession, "similar-fingerprints")
+    full = prints.where("length(fingerprint) > 0").select("doc_id", "fingerprint")
+    first = materialize_table(full.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), f"{folder}/distinct")
+    copies = (full.join(first.withColumnRenamed("doc_id", "a"), "fingerprint").where("a <> doc_id")
+                  .select("a", F.col("doc_id").alias("b"), F.lit(1.0).alias("likeness")))
+
+    chains = _chains(first)
+    rarest = Window.partitionBy("doc_id").orderBy("count", "chain")
+    width = math.log(100 / percent) + 1e-9
+    keys = materialize_table(
+        chains.join(chains.groupBy("chain").count(), "chain").withColumn("place", F.row_number().over(rarest))
+              .where(100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n"))
+              .select("doc_id", "n", "chain", F.floor(F.log("n") / width).alias("part")), f"{folder}/keys")
+    shorter = keys.select(F.col("doc_id").alias("x"), F.col("n").alias("n_x"), "chain", F.col("part").alias("part_x"),
+                          F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    pairs = (shorter.join(keys, ["part", "chain"])
+                    .where("part_x < part or x < doc_id")
+                    .where(100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x"))
+                    .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
+    both = (pairs.join(first.toDF("left", "a"), "a").join(first.toDF("right", "b"), "b")
+                 .select("a", "b", "left", "right"))
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.array(likeness(batch.column(2), batch.column(3), percent / 100))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), alike], names=["a", "b", "likeness"])
+
+    found = both.mapInArrow(confirm, "a long, b long, likeness double").where("likeness > 0")
+    return found.unionByName(copies)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from flotilla.llm.spot_signatures import (CHAIN_WORDS, COMMON_WORDS, fingerprint_texts, fingerprints,
-                                          likeness)
+                                          likeness, similar_fingerprints)
 
 
 def chains(text: str | None) -> set:
@@ -53,3 +53,21 @@ def test_columns_are_kept_and_empty_tables_pass(spark):
     assert got.columns == ["doc_id", "shared", "own", "same"]
     assert [r.same for r in got.collect()] == [1, 1, 1]
     assert fingerprint_texts(table.where("false"), {"text": "own"}).count() == 0
+
+
+@pytest.mark.parametrize("percent", [30, 55, 100])
+def test_near_copies_are_found_across_documents(spark, percent):
+    texts = dict(enumerate(made_up_texts()))
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    rows = similar_fingerprints(fingerprint_texts(table, {"text": "fingerprint"}), percent).collect()
+    first, want = {}, {}
+    for k, text in texts.items():
+        own = frozenset(chains(text))
+        if own and first.setdefault(own, k) != k:
+            want[first[own], k] = 1.0
+    for x, a in first.items():
+        for y, b in first.items():
+            if a < b and 100 * len(x & y) >= percent * len(x | y):
+                want[a, b] = len(x & y) / len(x | y)
+    assert len(rows) == len(want)
+    assert {(r.a, r.b): r.likeness for r in rows} == pytest.approx(want)
