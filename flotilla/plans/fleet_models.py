@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flotilla.functions.columns import month_start, normalize_code, trim_spaces
 from flotilla.operators.dedup import latest_per_key
 from flotilla.operators.enrich import enrich
+from flotilla.schemas import NO_OPERATOR, NO_TERRITORY
 from flotilla.session import new_run_dir
 from flotilla.sources.tables import materialize_table, materialize_view, read_table
 
@@ -145,6 +146,35 @@ def agg_rentals_monthly(fct: DataFrame) -> DataFrame:
                     F.sum("costo").cast("decimal(38,2)").alias("total_cost_cop")))
 
 
+def mart_fleet_monthly(road: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Assistance and rentals of each centre and month side by side, from the two marts.
+
+    Each mart is summed on its own first; a month and centre found in only one of
+    them has counts of 0, and no mean or cost, for the other. Rows without a centre
+    form one group, shared by both marts.
+    """
+    counted = F.col("estado").isNotNull() & (F.col("estado") != "cancelado")
+    per_month = [month_start("fecha_auxilio").alias("month"), F.col("cedi")]
+    assisted = road.where(F.col("fecha_auxilio").isNotNull()).groupBy(*per_month).agg(
+        F.max("territory").alias("territory"), F.max("logistic_operator").alias("logistic_operator"),
+        F.count_if(counted).alias("net_assistance"),
+        F.count_distinct(F.when(counted, F.col("placa"))).alias("vehicles_assisted"),
+        F.avg(F.when(F.col("estado") == "resuelto", F.col("tiempo_atencion"))).alias("avg_attention_minutes"))
+    rented = rentals.where(F.col("fecha_inicio").isNotNull()).groupBy(
+        month_start("fecha_inicio").alias("month"), "cedi").agg(
+        F.max("territory").alias("territory"), F.max("logistic_operator").alias("logistic_operator"),
+        F.count("*").alias("total_rentals"), F.sum("costo").cast("decimal(38,2)").alias("rental_cost_cop"))
+    both = assisted.unionByName(rented, allowMissingColumns=True).groupBy("month", "cedi")
+    # every figure comes from one of the two rows at most
+    return both.agg(
+        F.coalesce(F.max("territory"), F.lit(NO_TERRITORY)).alias("territory"),
+        F.coalesce(F.max("logistic_operator"), F.lit(NO_OPERATOR)).alias("logistic_operator"),
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in ("net_assistance", "vehicles_assisted")],
+        F.max("avg_attention_minutes").alias("avg_attention_minutes"),
+        F.coalesce(F.max("total_rentals"), F.lit(0)).cast("long").alias("total_rentals"),
+        F.max("rental_cost_cop").alias("rental_cost_cop"))
+
+
 def with_assistance_month(fct: DataFrame) -> DataFrame:
     """The assistance mart with ``assistance_month`` (first day of the event month) in front."""
     return fct.select(month_start("fecha_auxilio").alias("assistance_month"), *fct.columns)
@@ -210,3 +240,10 @@ def agg_rentals_monthly_job(spark: SparkSession, tables_dir: str,
     out_path = out_path or f"{new_run_dir(spark, 'marts')}/agg_rentals_monthly"
     agg = agg_rentals_monthly(rentals_mart_from_tables(spark, tables_dir))
     return materialize_table(agg, out_path)
+
+
+def mart_fleet_monthly_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Build the monthly table of assistance and rentals per centre and overwrite the stored one."""
+    out_path = out_path or f"{new_run_dir(spark, 'marts')}/mart_fleet_monthly"
+    return materialize_table(mart_fleet_monthly(road_assistance_mart_from_tables(spark, tables_dir),
+                                                rentals_mart_from_tables(spark, tables_dir)), out_path)
