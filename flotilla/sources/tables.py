@@ -68,6 +68,12 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite only those partitions of a stored table that ``df`` has rows for."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_col).parquet(path))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table exists at ``path`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
