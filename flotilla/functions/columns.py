@@ -46,20 +46,29 @@ def minutes_crossed(start: str | Column, end: str | Column) -> Column:
     return minute_index(end) - minute_index(start)
 
 
+def is_json_object(doc: str | Column) -> Column:
+    """Whether a text is one valid JSON object and nothing else; never NULL.
+
+    Spark's parsers read the first value of a text and ignore what follows, and take
+    single quotes unless told not to. So the text is read once as the only element of a
+    list and once as the only entry of an object: whatever could follow the object and
+    end one of them breaks the other. Repeated keys are valid.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<struct<a string>>", strict)
+    entries = F.from_json(F.concat(F.lit('{"a":'), doc, F.lit("}")), "map<string, struct<a string>>", strict)
+    return F.coalesce((F.size(elements) == 1) & elements[0].isNotNull() & (F.size(entries) == 1), F.lit(False))
+
+
 def json_text_field(doc: str | Column, field: str) -> Column:
     """A top-level field of a JSON text as a string.
 
     The key must match exactly. A missing key, a JSON null, an invalid
     document or a NULL document give NULL. Strings come back untrimmed;
-    numbers and booleans as their JSON text. A document in which some key is
-    repeated is valid, though the strict parser refuses it.
+    numbers and booleans as their JSON text. Of repeated keys the first counts.
     """
     doc = col_(doc)
-    strict = F.try_parse_json(doc)
-    # both parsers stop at the end of the object, so text after it is looked for here
-    closed = F.regexp_like(doc, F.lit(r"\}\s*\z"))
-    return F.when(closed & strict.isNotNull(), F.try_variant_get(strict, f"$.{field}", "string")).when(
-        closed & F.json_object_keys(doc).isNotNull(), F.get_json_object(doc, f"$.{field}"))
+    return F.when(is_json_object(doc), F.get_json_object(doc, f"$.{field}"))
 
 
 def inspection_type(metadata: str | Column) -> Column:

@@ -176,6 +176,34 @@ def late_arrivals(landing: DataFrame) -> DataFrame:
                    .orderBy(F.col("file_week").asc_nulls_last(), "source_file"))
 
 
+def landing_manifest_reconciliation(road_landing: DataFrame, rentals_landing: DataFrame,
+                                    manifest: DataFrame) -> DataFrame:
+    """Per file: rows that landed against rows that the manifest says were loaded.
+
+    ``unknown_batch_rows`` landed with a batch id that no manifest row of the file has.
+    Landing rows are counted per file and batch before anything is joined.
+    """
+    landed = (road_landing.select(F.lit("road_assistance").alias("dataset_name"), "source_file", "batch_id")
+              .unionByName(rentals_landing.select(F.lit("rentals").alias("dataset_name"), "source_file", "batch_id"))
+              .groupBy("dataset_name", "source_file", "batch_id").agg(F.count("*").alias("rows")))
+    file = ["dataset_name", "source_file"]
+    batches = (manifest.where(F.col("batch_id").isNotNull()).select(*file, "batch_id").distinct()
+                       .withColumn("recorded", F.lit(True)))
+    per_file = (landed.join(batches, [*file, "batch_id"], "left").groupBy(*file)
+                .agg(F.sum("rows").alias("landed_rows"),
+                     F.sum(F.when(F.col("recorded").isNull(), F.col("rows"))).alias("unknown_batch_rows")))
+    success = F.col("load_status") == "SUCCESS"
+    loads = manifest.groupBy(*file).agg(count_where(success).alias("success_loads"),
+                                        F.sum(F.when(success, F.col("loaded_rows"))).alias("loaded_rows_total"))
+    counts = ["landed_rows", "success_loads", "loaded_rows_total", "unknown_batch_rows"]
+    gap = F.col("landed_rows") - F.col("loaded_rows_total")
+    outcome = (F.when((F.col("landed_rows") > 0) & (F.col("success_loads") == 0), F.lit("unrecorded"))
+                .when(gap == 0, F.lit("match")).when(gap < 0, F.lit("short")).otherwise(F.lit("excess")))
+    return (per_file.join(loads, file, "full")
+                    .select(*file, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+                    .withColumn("outcome", outcome))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 # ---------------------------------------------------------------------------
@@ -212,3 +240,9 @@ def rental_resend_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(read_table(spark, tables_dir, "road_assistance_landing"))
+
+
+def landing_manifest_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_manifest_reconciliation(read_table(spark, tables_dir, "road_assistance_landing"),
+                                           read_table(spark, tables_dir, "rentals_landing"),
+                                           read_table(spark, tables_dir, "file_manifest"))

@@ -104,3 +104,25 @@ SELECT source_file, any_value(file_week) AS file_week, count(*) AS total_rows,
 FROM per_row GROUP BY source_file
 ORDER BY file_week NULLS LAST, source_file
 """
+
+LANDING_MANIFEST_RECONCILIATION_SQL = """
+WITH landed AS (
+    SELECT 'road_assistance' AS dataset_name, source_file, batch_id FROM road_assistance_landing
+    UNION ALL SELECT 'rentals', source_file, batch_id FROM rentals_landing),
+files AS (SELECT dataset_name, source_file FROM landed UNION SELECT dataset_name, source_file FROM file_manifest),
+counted AS (
+    SELECT *, (SELECT count(*) FROM landed l
+               WHERE l.dataset_name = f.dataset_name AND l.source_file = f.source_file) AS landed_rows,
+           (SELECT count(*) FROM file_manifest m WHERE m.dataset_name = f.dataset_name
+               AND m.source_file = f.source_file AND m.load_status = 'SUCCESS') AS success_loads,
+           CAST(coalesce((SELECT sum(loaded_rows) FROM file_manifest m WHERE m.dataset_name = f.dataset_name
+               AND m.source_file = f.source_file AND m.load_status = 'SUCCESS'), 0) AS BIGINT) AS loaded_rows_total,
+           (SELECT count(*) FROM landed l WHERE l.dataset_name = f.dataset_name AND l.source_file = f.source_file
+               AND NOT EXISTS (SELECT 1 FROM file_manifest m WHERE m.dataset_name = l.dataset_name
+                               AND m.source_file = l.source_file AND m.batch_id = l.batch_id)) AS unknown_batch_rows
+    FROM files f)
+SELECT *, CASE WHEN landed_rows > 0 AND success_loads = 0 THEN 'unrecorded'
+               WHEN landed_rows = loaded_rows_total THEN 'match'
+               WHEN landed_rows < loaded_rows_total THEN 'short' ELSE 'excess' END AS outcome
+FROM counted
+"""

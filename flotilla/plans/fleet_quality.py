@@ -18,7 +18,8 @@ from flotilla.operators.quality import Rule, evaluate_rules, orphans, repeated_v
 from flotilla.plans import fleet_models as fm
 from flotilla.schemas import ESTADO_VALUES, TERRITORY_VALUES
 from flotilla.session import new_run_dir, utc_now
-from flotilla.sources.tables import append_rows, materialize_tables, read_table
+from flotilla.sources.tables import (
+    append_rows, materialize_table, materialize_tables, read_table, replace_partitions)
 
 # Declared column tests of the fleet models, by model.
 QUALITY_RULES: list[Rule] = [
@@ -229,6 +230,35 @@ def alert_outbox(alerts: DataFrame, recipients: list[str]) -> DataFrame:
     return per_type.withColumn("recipient", F.explode(F.array(*[F.lit(r) for r in recipients])))
 
 
+def record_alerts(alerts: DataFrame, as_of, alerts_path: str, outbox_path: str,
+                  recipients: tuple[str, ...] = ALERT_RECIPIENTS) -> DataFrame:
+    """Append alerts raised at ``as_of`` to the audit table and their messages to the outbox; returns them."""
+    append_rows(alerts, alerts_path)
+    raised = alerts.sparkSession.read.parquet(alerts_path).where(
+        F.col("raised_at") == F.lit(as_of).cast("timestamp_ntz"))
+    append_rows(alert_outbox(raised, list(recipients)), outbox_path)
+    return raised
+
+
+def alert_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Alerts raised at either of two times: new, resolved or continuing, with their failures at both."""
+    none = F.lit(None).cast("long")
+    both = (before.select("alert_type", "subject", F.col("failures").alias("failures_before"), none.alias("failures_now"))
+            .unionByName(now.select("alert_type", "subject", none.alias("failures_before"),
+                                    F.col("failures").alias("failures_now"))))
+    state = (F.when(F.col("failures_before").isNull(), F.lit("new"))
+              .when(F.col("failures_now").isNull(), F.lit("resolved")).otherwise(F.lit("continuing")))
+    return (both.groupBy("alert_type", "subject")
+                .agg(F.max("failures_before").alias("failures_before"), F.max("failures_now").alias("failures_now"))
+                .select("alert_type", "subject", state.alias("state"), "failures_before", "failures_now"))
+
+
+def alert_messages(changes: DataFrame, recipients: tuple[str, ...]) -> DataFrame:
+    """One message per recipient and alert that is new or resolved."""
+    return changes.where(F.col("state") != "continuing").withColumn(
+        "recipient", F.explode(F.array(*[F.lit(r) for r in recipients])))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 # ---------------------------------------------------------------------------
@@ -297,8 +327,35 @@ def quality_alerts_job(spark: SparkSession, tables_dir: str, as_of=None,
     alerts = quality_alerts(quality_suite(stored), missing_submissions_job(spark, tables_dir, as_of),
                             as_of)
     alerts_path = alerts_path or f"{run}/audit/quality_alerts"
-    append_rows(alerts, alerts_path)
-    raised = spark.read.parquet(alerts_path).where(F.col("raised_at") == F.lit(as_of)
-                                                   .cast("timestamp_ntz"))
-    append_rows(alert_outbox(raised, list(recipients)), outbox_path or f"{run}/audit/alert_outbox")
-    return raised
+    return record_alerts(alerts, as_of, alerts_path, outbox_path or f"{run}/audit/alert_outbox", recipients)
+
+
+def alerts_known_at(spark: SparkSession, tables_dir: str, at, root: str) -> DataFrame:
+    """The alerts of a moment, from the rows that had arrived by then; models are stored under ``root``."""
+    def known(name: str, arrived: str) -> DataFrame:
+        return read_table(spark, tables_dir, name).where(F.col(arrived) <= F.lit(at).cast("timestamp_ntz"))
+
+    stored = store_models(known("road_assistance_landing", "ingested_at"), known("rentals_landing", "ingested_at"),
+                          known("geo_distribution", "updated_at"), root)
+    missing = missing_submissions(read_table(spark, tables_dir, "expected_submissions"),
+                                  known("file_manifest", "received_at"), at)
+    return quality_alerts(quality_suite(stored), missing, at)
+
+
+def alert_notifications_job(spark: SparkSession, tables_dir: str, previous_run, as_of=None,
+                            outbox_path: str | None = None,
+                            recipients: tuple[str, ...] = ALERT_RECIPIENTS) -> DataFrame:
+    """Compare the alerts of two times and put a message for each new or resolved one into the outbox.
+
+    The messages of a pair of times are one partition of the outbox, so running
+    the job again for the same pair writes the same messages instead of more.
+    """
+    as_of = as_of or utc_now()
+    run = new_run_dir(spark, "notifications")
+    changes = materialize_table(
+        alert_changes(alerts_known_at(spark, tables_dir, previous_run, f"{run}/before"),
+                      alerts_known_at(spark, tables_dir, as_of, f"{run}/now")), f"{run}/changes")
+    period = F.lit(f"{previous_run:%Y%m%dT%H%M%S.%f}-{as_of:%Y%m%dT%H%M%S.%f}")
+    replace_partitions(alert_messages(changes, recipients).withColumn("period", period),
+                       outbox_path or f"{run}/outbox", "period")
+    return changes

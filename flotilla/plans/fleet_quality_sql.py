@@ -116,3 +116,23 @@ SELECT 'missing_submission', dataset_name || '/' || strftime(expected_date, '%Y-
        CAST(1 AS BIGINT), TIMESTAMP '2025-02-01'
 FROM missing
 """
+
+
+def _alerts_known_at(at: str) -> str:
+    """The alerts of a moment, over tables that end there."""
+    tables = {"road_assistance_landing": "ingested_at", "rentals_landing": "ingested_at",
+              "geo_distribution": "updated_at", "file_manifest": "received_at"}
+    cut = ", ".join(f"{name} AS (SELECT * FROM main.{name} WHERE {column} <= TIMESTAMP '{at}')"
+                    for name, column in tables.items())
+    alerts = QUALITY_ALERTS_SQL.replace("TIMESTAMP '2025-02-01'", f"TIMESTAMP '{at}'")
+    return f"(WITH {cut}, " + alerts.removeprefix("WITH ") + ")"
+
+
+ALERT_NOTIFICATIONS_SQL = f"""
+SELECT coalesce(b.alert_type, n.alert_type) AS alert_type, coalesce(b.subject, n.subject) AS subject,
+       CASE WHEN b.subject IS NULL THEN 'new' WHEN n.subject IS NULL THEN 'resolved'
+            ELSE 'continuing' END AS state,
+       b.failures AS failures_before, n.failures AS failures_now
+FROM {_alerts_known_at("2024-03-06")} b FULL JOIN {_alerts_known_at("2025-02-01")} n
+  ON b.alert_type = n.alert_type AND b.subject = n.subject
+"""

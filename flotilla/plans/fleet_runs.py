@@ -19,7 +19,7 @@ from flotilla.schemas import LANDING_SCHEMAS
 from flotilla.session import new_run_dir, utc_now
 from flotilla.sources import delivery as dv
 from flotilla.sources.tables import (
-    append_rows, clustered_write, clustering_report, materialize_table, materialize_tables,
+    clustered_write, clustering_report, materialize_table, materialize_tables,
     path_exists, read_table)
 
 def build_dataset(landing: DataFrame, geo: DataFrame, dataset: str, root: str,
@@ -27,7 +27,8 @@ def build_dataset(landing: DataFrame, geo: DataFrame, dataset: str, root: str,
     """Stage, enrich and publish one dataset's mart under ``root``, then test it.
 
     Returns the stored mart. Failed tests of the dataset's models are
-    appended to ``alerts_path`` (default ``<root>/audit/quality_alerts``).
+    appended to ``alerts_path`` (default ``<root>/audit/quality_alerts``),
+    with messages in ``<root>/audit/alert_outbox``.
     """
     as_of = as_of or utc_now()
     if dataset == "road_assistance":
@@ -54,7 +55,7 @@ def build_dataset(landing: DataFrame, geo: DataFrame, dataset: str, root: str,
         [], "dataset_name string, expected_date date, expected_due_timestamp timestamp_ntz, "
             "expected_min_rows bigint")
     alerts = fq.quality_alerts(suite, no_missing, as_of)
-    append_rows(alerts, alerts_path or f"{root}/audit/quality_alerts")
+    fq.record_alerts(alerts, as_of, alerts_path or f"{root}/audit/quality_alerts", f"{root}/audit/alert_outbox")
     return mart
 
 
@@ -116,7 +117,7 @@ def daily_run(files: DataFrame, manifest: DataFrame, road_landing: DataFrame,
     alerts = fq.quality_alerts(fq.quality_suite(models),
                                fq.missing_submissions(expected, history, as_of), as_of)
     alerts_path = f"{root}/audit/quality_alerts"
-    append_rows(alerts, alerts_path)
+    fq.record_alerts(alerts, as_of, alerts_path, f"{root}/audit/alert_outbox")
     counts = [models[name].select(F.lit(name).alias("item"), F.lit("table").alias("kind"))
               for name in models]
     counts.append(spark.read.parquet(alerts_path)

@@ -18,6 +18,7 @@ from flotilla.operators.incremental import latest_change_per_key, merge_upsert
 from flotilla.plans.fleet_ingest import ingest_deliveries
 from flotilla.plans.inspections import CHANGE_ORDER, CHANGE_TIE_BREAK
 from flotilla.schemas import INSPECTION_COLUMNS
+from flotilla.session import utc_now
 from flotilla.sources import delivery as dv
 from flotilla.sources.tables import path_exists
 from flotilla.streaming.versions import read_latest, write_version
@@ -73,9 +74,11 @@ def start_delivery_ingest(files_stream: DataFrame, manifest: DataFrame, root: st
     Each micro-batch is checked against the audit history (``manifest``) plus
     the manifest rows of earlier epochs of this stream, so bytes that arrived
     in an earlier batch make a file DUPLICATE. Landing, quarantine and
-    manifest writes are keyed by batch id and epoch.
+    manifest writes are keyed by batch id and epoch. Rows are stamped with
+    ``as_of``, by default the time at which the stream starts.
     """
     spark = files_stream.sparkSession
+    as_of = as_of or utc_now()
     own = f"{root}/stream_manifest"
 
     def sink(batch: DataFrame, epoch: int) -> None:

@@ -19,6 +19,7 @@ CASES = [
     (audit.assistance_resend_changes_job, sql.ASSISTANCE_RESEND_CHANGES_SQL),
     (audit.rental_resend_changes_job, sql.RENTAL_RESEND_CHANGES_SQL),
     (audit.late_arrivals_job, sql.LATE_ARRIVALS_SQL),
+    (audit.landing_manifest_reconciliation_job, sql.LANDING_MANIFEST_RECONCILIATION_SQL),
 ]
 
 

@@ -36,6 +36,18 @@ def test_repeated_keys_do_not_hide_the_inspection_type(spark):
         "brakes", "unknown", "unknown", "unknown", "tyres", "unknown"]
 
 
+def test_only_valid_json_names_an_inspection_type(spark):
+    # Made up for the test: documents that lenient parsers accept, each broken in one way.
+    good = '{"inspection_type": "brakes"}'
+    rows = ["{'inspection_type': 'brakes'}", '{"inspection_type": "bra\tkes"}', good + good, good + ", " + good,
+            good + "]", good + "}", good + "], [" + good, good + ', "a": ' + good, "[" + good + "]", good + " x",
+            '{"inspection_type": "brakes", "n": NaN}', '{"inspection_type": "brakes",}', '{"Inspection_Type": "brakes"}',
+            '{"deep": ' + good + "}", '"brakes"', "", "null"]
+    frame = spark.createDataFrame([(r,) for r in [*rows, good, f" {good} \n", '{"inspection_type": " a\\tb "}']], "v string")
+    assert [r[0] for r in frame.select(inspection_type("v")).collect()] == (
+        ["unknown"] * len(rows) + ["brakes", "brakes", " a\tb "])
+
+
 def test_an_empty_plate_counts_as_one(spark):
     rows = [(dt.date(2024, 1, 5), "A", ""), (dt.date(2024, 1, 6), "A", ""), (dt.date(2024, 1, 5), "B", "X"),
             (dt.date(2024, 1, 5), "B", "")]

@@ -65,3 +65,28 @@ def test_each_recipient_gets_a_message_per_type_of_alert(spark):
                                    recipients=("a", "b"))
     want = {(r.alert_type, who, r["count"]) for r in alerts.groupBy("alert_type").count().collect() for who in "ab"}
     assert {(r.alert_type, r.recipient, r.alerts) for r in spark.read.parquet(out).collect()} == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_notifications_match_sql_and_are_sent_once(spark, scale):
+    d, out = tables_dir(scale), new_run_dir(spark, "test-notifications")
+    times = dt.datetime(2024, 3, 6), dt.datetime(2025, 2, 1)
+    changes = fq.alert_notifications_job(spark, d, *times, outbox_path=out, recipients=("a", "b"))
+    assert_same_rows(changes, duck_for(d), sql.ALERT_NOTIFICATIONS_SQL)
+    want = sorted((r.alert_type, r.subject, r.state, who) for r in changes.collect() if r.state != "continuing"
+                  for who in "ab")
+
+    def sent():
+        return sorted((r.alert_type, r.subject, r.state, r.recipient) for r in spark.read.parquet(out).collect())
+
+    assert sent() == want and want
+    fq.alert_notifications_job(spark, d, *times, outbox_path=out, recipients=("a", "b"))
+    assert sent() == want
+
+
+def test_alerts_are_new_resolved_or_continuing(spark):
+    schema = "alert_type string, subject string, failures long"
+    before = spark.createDataFrame([("t", "gone", 1), ("t", "same", 2), ("u", "same", 5)], schema)
+    now = spark.createDataFrame([("t", "same", 9), ("t", "fresh", 1)], schema)
+    assert sorted(tuple(r)[:3] for r in fq.alert_changes(before, now).collect()) == [
+        ("t", "fresh", "new"), ("t", "gone", "resolved"), ("t", "same", "continuing"), ("u", "same", "resolved")]
