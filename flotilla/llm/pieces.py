@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flotilla.llm.text_arrays import utf8_rows
-from flotilla.llm.tokenizing import UnitEncoder, encode_units
+from flotilla.llm.text_arrays import row_blocks, utf8_rows
+from flotilla.llm.tokenizing import TEXT_BYTES, UnitEncoder, encode_units
 from flotilla.sources.tables import read_table
 
 SPACE = "▁"
@@ -30,9 +30,9 @@ END = 0x110000
 # Characters compared at once while suffixes are sorted.
 KEY_CHARS = 4
 # Borders whose verdict is remembered in one process.
-MAX_BORDERS = 1_000_000
+MAX_BORDERS = 250_000
 # Distinct units matched at once.
-UNITS = 60_000
+UNITS = 15_000
 # Edges turned into Python numbers at once.
 EDGES = 1 << 16
 
@@ -58,10 +58,9 @@ class PieceModel:
         self.surface = [b"" if special[i] else names[i].replace(SPACE, " ").encode() for i in every]
         for value, i in enumerate(self.byte_ids):
             self.surface[i] = bytes([value])
-        self.spines = {i: self._spines(name) for name, i in self.ids.items()}
         # runs of spaces merge after all else, so they are joined at the end
         usable = [i for name, i in self.ids.items()
-                  if self.spines[i] and (len(name) == 1 or name.strip(SPACE))]
+                  if len(self.merged(name)) == 1 and (len(name) == 1 or name.strip(SPACE))]
         characters = sorted(set("".join(self.ids)))
         self.code = np.zeros(END + 1, np.uint64)
         self.code[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
@@ -89,27 +88,21 @@ class PieceModel:
             parts[best:best + 2] = [(a[0] + b[0], a, b)]
         return parts
 
-    def _spines(self, name: str) -> tuple[list, list] | None:
-        """Parts at the left and the right border, each with its own rank and that of the next merge."""
-        parts = self.merged(name)
-        if len(parts) > 1:
-            return None
-        both = []
-        for side in (1, -1):
-            spine, node, until = [], parts[0], np.inf
-            while True:
-                born = self.rank[node[0]] if len(node) > 1 else -1.0
-                spine.append((node[0], born, until))
-                if len(node) == 1:
-                    break
-                node, until = node[side], born
-            both.append(spine)
-        return both[0], both[1]
+    @lru_cache(maxsize=4096)
+    def spine(self, piece: int, side: int) -> list[tuple]:
+        """Parts at the left (1) or right (-1) border of a piece, each with its own rank and that of the next merge."""
+        parts, node, until = [], self.merged(self.names[piece])[0], np.inf
+        while True:
+            born = self.rank[node[0]] if len(node) > 1 else -1.0
+            parts.append((node[0], born, until))
+            if len(node) == 1:
+                return parts
+            node, until = node[side], born
 
     def stays(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two neighbouring pieces."""
-        for a, a_born, a_until in self.spines[left][1]:
-            for b, b_born, b_until in self.spines[right][0]:
+        for a, a_born, a_until in self.spine(left, -1):
+            for b, b_born, b_until in self.spine(right, 1):
                 rank = self.rank.get(a + b)
                 if (rank is not None and rank < a_until and rank <= b_until
                         and max(a_born, b_born) < min(a_until, b_until)):
@@ -257,20 +250,21 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_pieces(model_path)
         for batch in batches:
-            texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
-            texts = pc.replace_substring(texts, SPACE, " ")
-            texts = pc.replace_substring_regex(texts, r"\A([\s\S])", r" \1")
-            data, offsets = utf8_rows(texts)
-            cut = np.append((data == 0x20) | (data == 0x0A), False)
-            cut[1:] |= data == 0x0A
-            cut[offsets] = True
-            for low, ids, rows in encode_units(data, offsets, np.flatnonzero(cut[:-1]), model.unit_encoder):
-                ids, rows = model.join_spaces(ids, rows)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(low, len(rows) - 1),
-                    pa.Array.from_buffers(pa.binary(), len(rows) - 1, [
-                        None, pa.py_buffer((4 * rows).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
-                ], names=["doc_id", "ids"])
+            for start, end in row_blocks(utf8_rows(batch.column(1))[1], TEXT_BYTES):
+                texts = pc.fill_null(batch.column(1).slice(start, end - start).cast(pa.large_string()), "")
+                texts = pc.replace_substring(texts, SPACE, " ")
+                texts = pc.replace_substring_regex(texts, r"\A([\s\S])", r" \1")
+                data, offsets = utf8_rows(texts)
+                cut = np.append((data == 0x20) | (data == 0x0A), False)
+                cut[1:] |= data == 0x0A
+                cut[offsets] = True
+                for low, ids, rows in encode_units(data, offsets, np.flatnonzero(cut[:-1]), model.unit_encoder):
+                    ids, rows = model.join_spaces(ids, rows)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).slice(start + low, len(rows) - 1),
+                        pa.Array.from_buffers(pa.binary(), len(rows) - 1, [
+                            None, pa.py_buffer((4 * rows).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
+                    ], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
@@ -287,19 +281,20 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         first, table = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(surface), np.uint8)
         for batch in batches:
             data, offsets = utf8_rows(batch.column(1))
-            ids = np.ascontiguousarray(data).view("<u4")
-            ends = np.concatenate([[0], np.cumsum(sizes[ids])])
-            text = table[np.repeat(first[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])]
-            rows = ends[offsets // 4]
-            full = np.flatnonzero(np.diff(rows))
-            dummy = rows[:-1][full][text[rows[:-1][full]] == 0x20]
-            text = np.delete(text, dummy)
-            rows = rows - np.searchsorted(dummy, rows)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.Array.from_buffers(pa.large_string(), len(batch), [
-                    None, pa.py_buffer(rows.astype(np.int64)), pa.py_buffer(text)]).cast(pa.string()),
-            ], names=["doc_id", "text"])
+            for low, high in row_blocks(offsets):
+                ids = np.ascontiguousarray(data[offsets[low]:offsets[high]]).view("<u4")
+                ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+                text = table[np.repeat(first[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])]
+                rows = ends[(offsets[low:high + 1] - offsets[low]) // 4]
+                full = np.flatnonzero(np.diff(rows))
+                dummy = rows[:-1][full][text[rows[:-1][full]] == 0x20]
+                text = np.delete(text, dummy)
+                rows = rows - np.searchsorted(dummy, rows)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(low, high - low),
+                    pa.Array.from_buffers(pa.large_string(), high - low, [
+                        None, pa.py_buffer(rows.astype(np.int64)), pa.py_buffer(text)]).cast(pa.string()),
+                ], names=["doc_id", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, text string")

@@ -79,16 +79,17 @@ class FollowTheLeader:
         self.squares[bins] = squares + slope**2
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> np.ndarray:
-    """Learn weights from ``labelled``: ``doc_id``, ``text`` and ``quality`` 0 or 1.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> np.ndarray:
+    """Learn weights from the ``doc_id`` and ``text`` of ``docs`` and the ``doc_id`` and ``quality`` of ``labels``.
 
-    Rows without a 0 or 1 are left out. Of more than ``max_rows`` rows, those
-    with the smallest hash of their id are used, in the order of that hash.
-    Without any labelled row every weight is 0 and each text scores 0.5.
+    Labels other than 0 and 1, and those of unknown documents, are left out. Of more
+    than ``max_rows`` labels, those with the smallest hash of their id are used, in the
+    order of that hash. Without any label every weight is 0 and each text scores 0.5.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1))
-    order = F.xxhash64("doc_id")
-    chosen = usable.select("doc_id", order.alias("place")).distinct().orderBy("place").limit(max_rows)
+    # ids alone decide which texts are read, and are few enough to send to every task
+    chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+                    .select("doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("place"))
+                    .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy("place", "quality").limit(max_rows))
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,20 +115,15 @@ def fit_quality(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> np.nd
                 model.learn(np.append(own[:, 0], 1 << WEIGHT_BITS), np.append(shares, 1.0), label)
         yield pa.RecordBatch.from_arrays([pa.array([model.weights().astype("<f4").tobytes()])], names=["weights"])
 
-    # the ids are at most max_rows, so sending them to every task is bounded
-    rows = (usable.join(F.broadcast(chosen), "doc_id").select("place", F.col("quality").cast("int"), "text")
-            .mapInArrow(bins, "place long, quality int, bins binary"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", "quality", "text")
+                .mapInArrow(bins, "place long, quality int, bins binary"))
     model = rows.repartition(1).sortWithinPartitions("place").select("quality", "bins").mapInArrow(
         fit, "weights binary").collect()
     return np.frombuffer(model[0].weights, "<f4") if model else np.zeros((1 << WEIGHT_BITS) + 1, "<f4")
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, column: str = "quality_score") -> DataFrame:
-    """``docs`` with the probability of good quality in ``column``, from ``text`` alone.
-
-    A column of that name is replaced. Null and empty texts get the score that
-    the bias alone gives; every row is kept.
-    """
+def text_quality(weights: np.ndarray) -> Column:
+    """The probability that ``text`` is of good quality; null and empty texts get what the bias alone gives."""
     @F.pandas_udf("double")
     def score(texts):
         data, offsets = utf8_rows(pa.Array.from_pandas(texts, type=pa.large_string()))
@@ -138,7 +134,12 @@ def score_quality(docs: DataFrame, weights: np.ndarray, column: str = "quality_s
             out[low:high] = total / np.maximum(1, np.bincount(row, minlength=high - low))
         return pd.Series(1 / (1 + np.exp(-np.clip(FEATURE_TOTAL * out + weights[-1], -30, 30))))
 
-    return docs.withColumn(column, score("text"))
+    return score("text")
+
+
+def score_quality(docs: DataFrame, weights: np.ndarray, column: str = "quality_score") -> DataFrame:
+    """``docs`` with their :func:`text_quality` in ``column``; a column of that name is replaced."""
+    return docs.withColumn(column, text_quality(weights))
 
 
 def held_out() -> Column:
@@ -149,7 +150,7 @@ def held_out() -> Column:
 def fit_on_labels(spark: SparkSession, docs: DataFrame, tables_dir: str) -> np.ndarray:
     """Fit on those of ``docs`` that the table ``labels`` marks and that aren't held out."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out())
-    return fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(docs, labels)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,5 +163,4 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the quality model doesn't reject, with their own columns."""
-    scored = score_quality(docs, fit_on_labels(spark, docs, tables_dir), "__quality")
-    return scored.where(F.col("__quality") >= KEEP_SCORE).select(*docs.columns)
+    return docs.where(text_quality(fit_on_labels(spark, docs, tables_dir)) >= KEEP_SCORE)

@@ -20,9 +20,9 @@ from flotilla.llm.text_arrays import prefix_sums, row_blocks, span_hashes, utf8_
 
 # Text bytes whose distinct units are sought together, and whose ids are laid out at once;
 # a longer text is handled alone.
-TEXT_BYTES, LAYOUT_BYTES = 1 << 23, 1 << 22
+TEXT_BYTES, LAYOUT_BYTES = 1 << 21, 1 << 20
 # Units whose ids a process remembers, about, and the bytes below which a unit is worth it.
-KNOWN_UNITS, KNOWN_BYTES = 1_000_000, 40
+KNOWN_UNITS, KNOWN_BYTES = 500_000, 40
 # Distinct units looked up at once.
 SOUGHT_UNITS = 100_000
 # Distinct units encoded at once.
