@@ -14,14 +14,17 @@ learned about a word travels once per chunk instead of once per occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flotilla.llm.shuffle_files import shuffles_removed
 from flotilla.llm.text_arrays import hashed_words, row_blocks, utf8_rows
-from flotilla.session import new_run_dir, shuffles_removed
+from flotilla.session import new_run_dir
 from flotilla.sources.tables import materialize_table, read_table
 
 # Words that the exchange begins with, and the classes that all words are in.
@@ -31,7 +34,7 @@ EXCHANGE_ROUNDS = 8
 WORD_ROUNDS = 8
 # The end of a text has a class of its own and counts as hash 0; UNKNOWN stands for words without a class.
 END, UNKNOWN = CLASSES, CLASSES + 1
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 23
 # Added to the counts of a class's successors, in proportion to the classes' sizes.
 TRANSITION_PRIOR = 20.0
 
@@ -70,6 +73,20 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return rows.withColumn("chunk", F.monotonically_increasing_id())
 
 
+@contextmanager
+def _bucketed(chunks: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Chunks stored by their number, so that what joins them travels to them, round after round."""
+    spark = chunks.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"word_chunks_{uuid4().hex}"
+    (chunks.repartition(buckets, "chunk").write.option("path", f"{folder}/buckets")
+           .bucketBy(buckets, "chunk").sortBy("chunk").saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _read_chunk(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, tokens, and for each token whether it is learned from."""
     learned = np.repeat(np.array(row["learned"], bool), np.frombuffer(row["lengths"], "<i8"))
@@ -82,11 +99,13 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _slice_bounds(words: np.ndarray, slices: int) -> np.ndarray:
-    """Where sorted hashes pass from one of equal ranges to the next."""
-    width = (1 << 64) // slices + 1
-    inner = np.array([k * width for k in range(1, slices)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(words, inner), [len(words)]])
+def _slices(words: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of equal ranges sorted hashes fall into, and where each of those begins and the last one ends.
+
+    Empty ranges are left out, so chunks never send more rows than they have words.
+    """
+    found, first = np.unique(words // np.uint64((1 << 64) // slices + 1), return_index=True)
+    return found.astype(np.int64), np.append(first, len(words))
 
 
 def _frequent_words(chunks: DataFrame, slices: int) -> np.ndarray:
@@ -95,9 +114,9 @@ def _frequent_words(chunks: DataFrame, slices: int) -> np.ndarray:
         for row in _rows(batches):
             words, tokens, learned = _read_chunk(row)
             counts = np.bincount(tokens[learned], minlength=len(words)).astype("<u8")
-            bounds = _slice_bounds(words, slices)
+            own, bounds = _slices(words, slices)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(slices)), _binary_slices(words, bounds), _binary_slices(counts, bounds)],
+                [pa.array(own), _binary_slices(words, bounds), _binary_slices(counts, bounds)],
                 names=["slice", "words", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
@@ -194,17 +213,17 @@ def _neighbours(row: dict, classes: np.ndarray, slices: int) -> pa.RecordBatch:
     """By slice, a chunk's words, their classes, and how often each class stands before and after them."""
     words, tokens, learned = _read_chunk(row)
     around = np.concatenate([[END], classes[tokens], [END]])
-    bounds = _slice_bounds(words, slices)
-    columns = [pa.array(np.arange(slices)), pa.array(np.full(slices, row["chunk"])),
+    own, bounds = _slices(words, slices)
+    columns = [pa.array(own), pa.array(np.full(len(own), row["chunk"])),
                _binary_slices(words, bounds), _binary_slices(classes.astype(np.uint8), bounds)]
-    places = tokens[learned].astype(np.int64) * (UNKNOWN + 1)
+    # a chunk has fewer than 2**31 pairs of a word and a class
+    places = tokens[learned] * np.int32(UNKNOWN + 1)
     for near in (around[:-2], around[2:]):
-        counts = np.bincount(places + near[learned], minlength=len(words) * (UNKNOWN + 1))
-        cells = np.flatnonzero(counts)
+        cells, counts = np.unique(places + near[learned].astype(np.int32), return_counts=True)
         of, near_class = np.divmod(cells, UNKNOWN + 1)
         ends = np.searchsorted(of, bounds)
         columns += [_binary_slices(np.bincount(of, minlength=len(words)).astype(np.uint8), bounds),
-                    _binary_slices(near_class.astype(np.uint8), ends), _binary_slices(counts[cells].astype("<u4"), ends)]
+                    _binary_slices(near_class.astype(np.uint8), ends), _binary_slices(counts.astype("<u4"), ends)]
     return pa.RecordBatch.from_arrays(columns, names=_NEIGHBOURS)
 
 
@@ -335,9 +354,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     frequency of each token alone; ``score``, that of the class model.
     """
     folder = new_run_dir(docs.sparkSession, "word-classes")
-    chunks = materialize_table(_chunks(docs), f"{folder}/chunks")
-    slices = max(256, chunks.count() // 8)
-    with shuffles_removed(docs.sparkSession):
+    with shuffles_removed(docs.sparkSession), _bucketed(_chunks(docs), folder) as chunks:
+        slices = max(256, chunks.count() // 8)
         found, sums = _exchanged(chunks, slices, folder)
         texts = materialize_table(_with_classes(chunks, found), f"{folder}/texts")
     transitions = _transitions(texts)[:END + 1, :END + 1]

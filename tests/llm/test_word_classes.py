@@ -40,7 +40,7 @@ def test_counts_and_held_out_scores(spark):
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
 
 
-def test_probabilities_of_all_next_words_sum_to_one(spark):
+def test_all_first_words_share_one_probability(spark):
     # Made up for the test: a few words, and texts of one word each to ask for its probability at the start.
     words = ["a", "b", "c", "d", "e", "f"]
     rows = [(k, " ".join(words[(k * j) % 6] for j in range(1 + k % 7)), True, "clash") for k in range(200)]
