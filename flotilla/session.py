@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -103,22 +101,3 @@ def utc_now() -> dt.datetime:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/flotilla/{label}-{uuid.uuid4().hex[:12]}"
-
-
-@contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Within this block Spark drops the shuffle files of each job at its end.
-
-    Otherwise they stay until the driver collects garbage, and a loop of many
-    rounds fills the disks. Only for jobs whose results are stored.
-    """
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
