@@ -34,7 +34,7 @@ EXCHANGE_ROUNDS = 8
 WORD_ROUNDS = 8
 # The end of a text has a class of its own and counts as hash 0; UNKNOWN stands for words without a class.
 END, UNKNOWN = CLASSES, CLASSES + 1
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 # Added to the counts of a class's successors, in proportion to the classes' sizes.
 TRANSITION_PRIOR = 20.0
 
@@ -355,7 +355,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     folder = new_run_dir(docs.sparkSession, "word-classes")
     with shuffles_removed(docs.sparkSession), _bucketed(_chunks(docs), folder) as chunks:
-        slices = max(256, chunks.count() // 8)
+        slices = max(64, chunks.count() // 8)
         found, sums = _exchanged(chunks, slices, folder)
         texts = materialize_table(_with_classes(chunks, found), f"{folder}/texts")
     transitions = _transitions(texts)[:END + 1, :END + 1]
