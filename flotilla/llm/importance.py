@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flotilla.llm.row_keys import with_ranks
 from flotilla.llm.text_arrays import lower_ascii, row_blocks, utf8_rows
 from flotilla.session import new_run_dir
 from flotilla.sources.tables import materialize_table, read_table
@@ -123,27 +124,6 @@ def mean_gain(gains: np.ndarray, features: str = "features") -> Column:
     return mean(features)
 
 
-def with_ranks(rows: DataFrame, order: list[Column], folder: str) -> DataFrame:
-    """``rows`` with their place in the whole ``order``, from 1, in ``place``.
-
-    Rows are sorted in ranges and stored; each range then begins after the rows
-    of those before it, so no task sees more than one range.
-    """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # the id holds the number of the range and of the row in it
-    stored = materialize_table(
-        rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-            .withColumn("place", F.monotonically_increasing_id()), f"{folder}/sorted")
-    part = F.shiftright("place", 33)
-    sizes = stored.groupBy(part.alias("part")).count().orderBy("part").collect()
-    before = np.append(0, np.cumsum([r["count"] for r in sizes])).tolist()
-    starts = rows.sparkSession.createDataFrame(
-        [(r.part, start) for r, start in zip(sizes, before)], "part long, start long")
-    return (stored.join(F.broadcast(starts), part == starts["part"])
-                  .withColumn("place", F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1) + 1)
-                  .select(*rows.columns, "place"))
-
-
 def resample(docs: DataFrame, target: DataFrame, percent: int = 10, least_words: int = 20, max_words: int = 1,
              buckets: int = BUCKETS, seed: int = 2024) -> DataFrame:
     """``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank`` of every document.

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotilla.llm.components import connected_components
+from flotilla.llm.row_keys import grouped_by_row, with_row_keys
 from flotilla.llm.text_arrays import hashed_words, mix, row_blocks, shingle_rows, utf8_rows
 from flotilla.session import new_run_dir
 from flotilla.sources.tables import materialize_table, read_table
@@ -213,18 +214,24 @@ def _across_groups(members: DataFrame, signed: DataFrame, sets: DataFrame, group
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
-    ``docs`` needs an integer ``doc_id``, each value once, and ``text``; other
-    columns are ignored. Words are compared with A to Z in lower case. A
+    ``docs`` needs an integer ``doc_id`` and ``text``; other columns are ignored. Words are compared with A to Z in lower case. A
     document's set holds its distinct runs of ``shingle_words`` words; one with
     fewer words has them all as its only run; one without words or text has an
     empty set and links with nothing. Documents are linked when at least
     ``percent`` in a hundred of the shingles in either set are in both.
-    ``component_id`` is the smallest id that links lead to, itself included.
+    ``component_id`` is the smallest id that links lead to, itself included; the
+    document that has it is ``kept``. Of documents with equal ids only one is, and those
+    without an id come last.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "near-duplicates")
+    return grouped_by_row(lambda rows: _near_duplicates(rows, shingle_words, percent),
+                          docs.select("doc_id", "text"), "doc_id")
+
+
+def _near_duplicates(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` of documents whose ids are never null or repeated, without ``kept``."""
+    folder = new_run_dir(docs.sparkSession, "near-duplicates")
     every = materialize_table(signatures(docs, shingle_words), f"{folder}/signatures")
     signed = materialize_table(
         every.where("n_shingles > 0").groupBy("digest")
@@ -260,11 +267,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word runs."""
-    found = near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without near-duplicates: the smallest id of each group stays."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` without near-duplicates: of each group the document with the smallest id stays."""
+    keyed, key = with_row_keys(docs, "doc_id")
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    first = groups.where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(first, key, "left_semi").select(*docs.columns)

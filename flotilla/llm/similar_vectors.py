@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotilla.llm.components import connected_components
+from flotilla.llm.row_keys import grouped_by_row
 from flotilla.llm.text_arrays import mix, utf8_rows
 from flotilla.session import new_run_dir
 from flotilla.sources.tables import materialize_table, read_table
@@ -187,9 +188,9 @@ def _links(distinct: DataFrame, passed: DataFrame, cosine: float) -> DataFrame:
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
-    """``vec_id``, ``n_links`` and ``component_id`` of every row.
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row.
 
-    ``vectors`` needs an integer ``vec_id``, each value once, ``embedding``, an
+    ``vectors`` needs an integer ``vec_id``, ``embedding``, an
     array of numbers, and ``label``; other columns are ignored. Vectors of
     equal label and size are linked when their cosine, in doubles, is at least
     ``cosine``. Null labels and vectors that are null, empty, zero or hold null
@@ -197,7 +198,14 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     linked directly, and ``component_id`` is the smallest id that links lead
     to, itself included. Equal vectors always link; of others, a pair is missed
     if it shares no filter, which hardly one in a thousand does right at the threshold.
+    The vector that a group is named after is ``kept``; of equal ids only one is, and
+    null ids come last.
     """
+    return grouped_by_row(lambda rows: _similar_vectors(rows, cosine), vectors.select("vec_id", "embedding", "label"), "vec_id")
+
+
+def _similar_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
+    """:func:`similar_vectors` of rows whose ids are never null or repeated, without ``kept``."""
     folder = new_run_dir(vectors.sparkSession, "similar-vectors")
     every = materialize_table(_prepared(vectors), f"{folder}/vectors")
     distinct = materialize_table(
@@ -219,5 +227,4 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
 
 def similar_embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label at cosine 0.98 or more, of which the first is kept."""
-    found = similar_vectors(read_table(spark, tables_dir, "embeddings"))
-    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return similar_vectors(read_table(spark, tables_dir, "embeddings"))

@@ -92,3 +92,19 @@ def test_components_of_chains_stars_and_loops(spark):
     got = dict(map(tuple, connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()))
     assert got == {k: 100 for k in range(100, 161)} | {k: 7 for k in range(7, 40)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_null_and_repeated_ids_keep_one_of_each_group(spark):
+    # Made up for the test: three texts, each many times, under ids that are null, repeated or their own.
+    texts = [" ".join(f"{k}{w}" for w in range(30)) for k in "abc"]
+    rows = [(None, texts[0]), (5, texts[0]), (5, texts[0]), (4, texts[0]), (None, texts[1]), (None, texts[1]),
+            (5, texts[2]), (None, None), (None, None), (9, "")]
+    docs = spark.createDataFrame([(*r, f"x{k}") for k, r in enumerate(rows)], "doc_id long, text string, row_key string")
+    found = minhash.near_duplicates(docs).collect()
+    assert len(found) == len(rows)
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found if r.n_shingles) == [
+        (0, 0, False), (0, 0, True), (0, 4, False), (4, 4, True), (5, 4, False), (5, 4, False), (5, 5, True)]
+    kept = minhash.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "")[:2] for r in kept.collect()) == ["", "", "", "a0", "b0", "c0"]
+    assert {r.doc_id for r in kept.collect() if (r.text or "").startswith("a0")} == {4}

@@ -77,3 +77,12 @@ def test_groups_of_the_test_table(spark):
     want = by_brute_force(rows)
     got = {r.vec_id: [r.n_links, r.component_id] for r in sv.similar_embedding_groups(spark, folder).collect()}
     assert sum(a != b for a, b in ((got[k], want[k]) for k in want)) <= 0.002 * len(want)
+
+
+def test_null_and_repeated_ids_keep_one_of_each_group(spark):
+    x, y = [1.0, 0.0], [0.0, 1.0]
+    rows = [(None, x, 1), (3, x, 1), (3, x, 1), (2, x, 1), (None, y, 1), (None, y, 1), (3, y, 2), (None, None, 1)]
+    found = sv.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id or 0, r.component_id or 0, r.n_links, r.kept) for r in found) == [
+        (0, 0, 0, True), (0, 0, 1, False), (0, 0, 1, True), (0, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False),
+        (3, 2, 3, False), (3, 3, 0, True)]
