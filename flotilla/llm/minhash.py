@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flotilla.llm.components import connected_components
 from flotilla.llm.row_keys import grouped_by_row, with_row_keys
-from flotilla.llm.text_arrays import hashed_words, mix, row_blocks, shingle_rows, utf8_rows
+from flotilla.llm.text_arrays import hashed_words, mix, releasing, row_blocks, shingle_rows, utf8_rows
 from flotilla.session import new_run_dir
 from flotilla.sources.tables import materialize_table, read_table
 
@@ -61,6 +61,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Shingle count, digest of the shingle set and MinHash signature of each text."""
+    @releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, shingles, offsets in shingle_sets(batch.column(1), size):
@@ -85,6 +86,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 def band_buckets(signed: DataFrame) -> DataFrame:
     """``doc_id`` and ``bucket`` for every band of every signature."""
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _signature_array(batch.column(1)).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
@@ -243,6 +245,7 @@ def _near_duplicates(docs: DataFrame, shingle_words: int, percent: int) -> DataF
     members = materialize_table(buckets.join(hubs, "bucket"), f"{folder}/members")
     texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
 
+    @releasing
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, values, offsets in shingle_sets(batch.column(1), shingle_words):

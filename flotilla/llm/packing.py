@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flotilla.llm.tokenizing import encode_rows
+from flotilla.llm.text_arrays import releasing
+from flotilla.llm.tokenizing import encode_rows, forget_units
 from flotilla.sources.tables import read_table
 
 
@@ -50,6 +51,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0,
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column(0)
@@ -66,6 +68,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0,
                         pa.py_buffer(ids.astype("<u4"))]),
                     pa.array(counts[rows]),
                 ], names=["doc_id", "start", "length", "ids", "doc_tokens"])
+        forget_units()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = docs.select("doc_id", "text").mapInArrow(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flotilla.llm.text_arrays import IS_SPACE, mix, prefix_sums, row_blocks, span_hashes, utf8_rows
+from flotilla.llm.text_arrays import IS_SPACE, mix, prefix_sums, releasing, row_blocks, span_hashes, utf8_rows
 from flotilla.sources.tables import read_table
 
 WEIGHT_BITS = 18
@@ -91,6 +91,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
                     .select("doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("place"))
                     .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy("place", "quality").limit(max_rows))
 
+    @releasing
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_rows(batch.column(2))
@@ -106,6 +107,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
                         None, pa.py_buffer((8 * rows).astype(np.int32)), pa.py_buffer(packed)])],
                     names=["place", "quality", "bins"])
 
+    @releasing
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FollowTheLeader()
         for batch in batches:

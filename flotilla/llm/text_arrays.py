@@ -8,7 +8,9 @@ never occur inside a multi-byte UTF-8 character. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,24 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` over Arrow batches, then hand memory that is free again back to the system.
+
+    Workers outlive their tasks, so what one keeps would be missing for the next job.
+    """
+    @wraps(run)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return wrapped
+
+
 def utf8_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and the offset at which each row starts (one more than rows)."""
     column = column.cast(pa.large_binary())
