@@ -98,11 +98,6 @@ def _unit_encoder(path: str) -> UnitEncoder:
     return UnitEncoder(encode, ENCODED_UNITS)
 
 
-def forget_units() -> None:
-    """Drop the ids that this process remembers; the next texts are encoded anew."""
-    _unit_encoder.cache_clear()
-
-
 def _unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where each text may be cut without changing its ids.
 
