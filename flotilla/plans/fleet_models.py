@@ -65,11 +65,14 @@ def stg_geo_distribution(geo: DataFrame) -> DataFrame:
     return latest.select("cedi", *GEO_COLUMNS)
 
 
+def normalized_landing(landing: DataFrame, business: list[str]) -> DataFrame:
+    """Landing rows with trimmed ``business`` columns and upper-cased centre, all versions of an id included."""
+    df = landing.select(*business, "batch_id", *LANDING_ORDER)
+    return normalize(df, trim_cols=_string_cols(df, business), code_cols=["cedi"])
+
+
 def _stage_landing(landing: DataFrame, business: list[str], key: str) -> DataFrame:
-    cols = business + ["batch_id", "source_file", "source_row_number", "row_hash", "ingested_at"]
-    df = landing.select(*cols)
-    norm = normalize(df, trim_cols=_string_cols(df, business), code_cols=["cedi"])
-    latest = latest_per_key(norm, key, LANDING_ORDER)
+    latest = latest_per_key(normalized_landing(landing, business), key, LANDING_ORDER)
     return latest.select(*business, *STAGE_LINEAGE)
 
 
