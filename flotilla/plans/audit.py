@@ -8,10 +8,11 @@ which events arrived in a later week's file than their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flotilla.functions.columns import count_where, trim_spaces
+from flotilla.schemas import BUSINESS_SCHEMAS
 from flotilla.sources.tables import read_table
 
 LANDING_ORDER = ["ingested_at", "source_file", "source_row_number", "row_hash"]
@@ -204,6 +205,29 @@ def landing_manifest_reconciliation(road_landing: DataFrame, rentals_landing: Da
                     .withColumn("outcome", outcome))
 
 
+def landing_column_profile(landing: DataFrame, dataset: str) -> DataFrame:
+    """Rows, NULLs, distinct and new values of every business column in each landed file.
+
+    A value is new in the first file that has it; files come in the order they were first
+    loaded, then by name. Values compare as stored. Repeated loads of a row count once.
+    Rows are counted per file and value first, so a common value is one row per file from then on.
+    """
+    first_loaded = landing.groupBy("source_file").agg(F.min("ingested_at").alias("loaded"))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                       for c in BUSINESS_SCHEMAS[dataset].names])
+    counted = (landing.dropDuplicates(["source_file", "source_row_number"])
+                      .select("source_file", F.inline(values))
+                      .groupBy("source_file", "column_name", "value").agg(F.count("*").alias("n"))
+                      .join(first_loaded, "source_file"))
+    files_of_value = Window.partitionBy("column_name", "value").orderBy("loaded", "source_file")
+    is_new = (F.row_number().over(files_of_value) == 1) & F.col("value").isNotNull()
+    return (counted.withColumn("is_new", is_new).groupBy("source_file", "column_name")
+                   .agg(F.sum("n").alias("file_rows"),
+                        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+                        F.count("value").alias("distinct_values"), count_where(F.col("is_new")).alias("new_values"))
+                   .select(F.lit(dataset).alias("dataset_name"), "*"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 # ---------------------------------------------------------------------------
@@ -246,3 +270,8 @@ def landing_manifest_reconciliation_job(spark: SparkSession, tables_dir: str) ->
     return landing_manifest_reconciliation(read_table(spark, tables_dir, "road_assistance_landing"),
                                            read_table(spark, tables_dir, "rentals_landing"),
                                            read_table(spark, tables_dir, "file_manifest"))
+
+
+def landing_column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (landing_column_profile(read_table(spark, tables_dir, "road_assistance_landing"), "road_assistance")
+            .unionByName(landing_column_profile(read_table(spark, tables_dir, "rentals_landing"), "rentals")))

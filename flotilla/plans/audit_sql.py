@@ -126,3 +126,29 @@ SELECT *, CASE WHEN landed_rows > 0 AND success_loads = 0 THEN 'unrecorded'
                WHEN landed_rows < loaded_rows_total THEN 'short' ELSE 'excess' END AS outcome
 FROM counted
 """
+
+
+def _column_values(dataset: str, table: str, columns: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{dataset}' AS dataset_name, source_file, source_row_number, '{c}' AS column_name, "
+        f"CAST({c} AS VARCHAR) AS value, ingested_at FROM {table}" for c in columns.split())
+
+
+LANDING_COLUMN_PROFILE_SQL = f"""
+WITH landed AS (
+    {_column_values("road_assistance", "road_assistance_landing",
+                    "auxilio_id placa tipo_vehiculo cedi fecha_auxilio motivo tiempo_atencion estado")}
+    UNION ALL {_column_values("rentals", "rentals_landing",
+                              "alquiler_id cedi tipo_vehiculo motivo_alquiler fecha_inicio fecha_fin costo proveedor")}),
+files AS (
+    SELECT dataset_name, source_file, row_number() OVER (PARTITION BY dataset_name ORDER BY min(ingested_at), source_file) AS k
+    FROM landed GROUP BY 1, 2),
+firsts AS (
+    SELECT dataset_name, column_name, value, min(k) AS k FROM landed JOIN files USING (dataset_name, source_file) GROUP BY 1, 2, 3)
+SELECT l.dataset_name, l.source_file, l.column_name, count(DISTINCT source_row_number) AS file_rows,
+       count(DISTINCT source_row_number) FILTER (WHERE l.value IS NULL) AS null_rows,
+       count(DISTINCT l.value) AS distinct_values, count(DISTINCT l.value) FILTER (WHERE v.k = f.k) AS new_values
+FROM landed l JOIN files f USING (dataset_name, source_file)
+LEFT JOIN firsts v ON v.dataset_name = l.dataset_name AND v.column_name = l.column_name AND v.value = l.value
+GROUP BY 1, 2, 3
+"""

@@ -71,15 +71,14 @@ def latest_inspections(inspections: DataFrame, clients: DataFrame, k: int = 100,
                         F.col("inspection_id").asc()).limit(k)
 
 
-def inspection_monthly_metrics(inspections: DataFrame, clients: DataFrame,
-                               start=YEAR_START, end=YEAR_END) -> DataFrame:
-    """Completed inspections and mean minutes by client, completion month and type.
+def timed_inspections(inspections: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Month, type and minutes of the inspections that the monthly metrics count, without client names.
 
     Keeps status exactly ``completed`` with both times present and the end
     not before the start. The type is the metadata's ``inspection_type``
     field, ``unknown`` when absent. Minutes count minute boundaries crossed.
     """
-    done = (inspections
+    return (inspections
             .where((F.col("status") == "completed") & _in_period("completed_at", start, end)
                    & F.col("started_at").isNotNull()
                    & (F.col("completed_at") >= F.col("started_at")))
@@ -87,6 +86,15 @@ def inspection_monthly_metrics(inspections: DataFrame, clients: DataFrame,
                     month_start("completed_at").alias("inspection_month"),
                     inspection_type("metadata").alias("inspection_type"),
                     minutes_crossed("started_at", "completed_at").alias("minutes")))
+
+
+def inspection_monthly_metrics(inspections: DataFrame, clients: DataFrame,
+                               start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Completed inspections and mean minutes by client, completion month and type.
+
+    :func:`timed_inspections` says which inspections count.
+    """
+    done = timed_inspections(inspections, start, end)
     joined = done.join(_clients(clients, ["client_id", "company_name"]), "client_id")
     return (joined.groupBy("client_id", "company_name", "inspection_month", "inspection_type")
                   .agg(F.count(F.lit(1)).alias("total_completed_inspections"),

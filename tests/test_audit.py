@@ -20,6 +20,7 @@ CASES = [
     (audit.rental_resend_changes_job, sql.RENTAL_RESEND_CHANGES_SQL),
     (audit.late_arrivals_job, sql.LATE_ARRIVALS_SQL),
     (audit.landing_manifest_reconciliation_job, sql.LANDING_MANIFEST_RECONCILIATION_SQL),
+    (audit.landing_column_profile_job, sql.LANDING_COLUMN_PROFILE_SQL),
 ]
 
 
@@ -52,3 +53,18 @@ def test_late_arrivals_counts_whole_weeks_and_copies_once(spark):
     b = got["manual_upload.csv"]
     assert (b.file_week, b.total_rows, b.late_rows, b.max_weeks_late, b.future_rows) == \
         (None, 1, 0, None, 0)
+
+
+def test_column_profile_finds_new_values_in_load_order(spark):
+    import datetime as dt
+    # the file that sorts last was loaded first, and one of its rows twice
+    rows = [("b", 1, "x", 1), ("b", 1, "x", 1), ("b", 2, "", 3), ("a", 1, "x", 2), ("a", 2, "X", 2), ("a", 3, None, 2),
+            ("c", 1, "x ", 2), ("c", 2, "X", 2), ("d", 1, None, 4)]
+    landing = spark.createDataFrame(
+        [("id", "p", e, f, n, dt.datetime(2024, 1, day)) for f, n, e, day in rows],
+        "auxilio_id string, placa string, estado string, source_file string, source_row_number long, "
+        "ingested_at timestamp_ntz").selectExpr("*", "null as tipo_vehiculo", "null as cedi", "null as fecha_auxilio",
+                                                "null as motivo", "null as tiempo_atencion")
+    profile = audit.landing_column_profile(landing, "road_assistance").where("column_name = 'estado'").collect()
+    assert {r.source_file: tuple(r)[3:] for r in profile} == {
+        "b": (2, 0, 2, 2), "a": (3, 1, 2, 1), "c": (2, 0, 2, 1), "d": (1, 1, 0, 0)}
