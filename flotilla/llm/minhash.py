@@ -21,7 +21,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotilla.llm.components import connected_components
@@ -174,6 +175,37 @@ class _Joined:
         return True
 
 
+def _in_block_pairs(own: DataFrame) -> DataFrame:
+    """Documents of buckets with several groups, once for each pair ``i``, ``j`` of blocks to compare.
+
+    A group that fills a block has blocks of its own, which meet all blocks but those of
+    the same group; the other documents of a bucket share blocks. So an outsider among
+    many near-copies is compared with each of them, and they are not sent to meet each other.
+    """
+    sizes = own.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    large = sizes.where(F.col("n") >= BLOCK_DOCUMENTS).select("bucket", "group", F.col("group").alias("owner"))
+    owner = F.when(F.col("n") >= BLOCK_DOCUMENTS, F.col("group")).alias("owner")
+    blocks = (sizes.groupBy("bucket", owner).agg(F.sum("n").alias("n"), F.count("*").alias("groups"))
+                   .groupBy("bucket").agg(
+                       F.collect_list(F.struct("owner", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("parts"))).alias("blocks"),
+                       F.sum("groups").alias("groups"))
+                   .where("groups > 1").drop("groups"))
+
+    def name(owner: Column, part: Column) -> Column:
+        return F.concat_ws(":", owner.cast("string"), part.cast("string"))
+
+    def parts_of(x: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), x["parts"] - 1), lambda part: name(x["owner"], part))
+
+    mine = F.filter("blocks", lambda x: x["owner"].eqNullSafe(F.col("owner")))[0]["parts"]
+    met = F.filter("blocks", lambda x: x["owner"].isNull() | ~x["owner"].eqNullSafe(F.col("owner")))
+    return (own.join(blocks, "bucket").join(large, ["bucket", "group"], "left")
+               .withColumn("block", name(F.col("owner"), F.pmod(F.xxhash64("doc_id"), mine)))
+               .withColumn("other", F.explode(F.flatten(F.transform(met, parts_of))))
+               .select("bucket", "doc_id", "group", "hub", "block",
+                       F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+
 def _across_groups(members: DataFrame, signed: DataFrame, sets: DataFrame, groups: DataFrame,
                    percent: int) -> DataFrame:
     """Confirmed links between documents of one bucket that are in different groups.
@@ -183,22 +215,13 @@ def _across_groups(members: DataFrame, signed: DataFrame, sets: DataFrame, group
     """
     own = (members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
-    mixed = (own.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y"))
-                .where("x <> y").select("bucket", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks")))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    # a document of block k meets every block i <= k as the later side, and every j >= k as the earlier one
-    placed = (own.join(mixed, "bucket").withColumn("block", block)
-                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                 .select("bucket", "doc_id", "group", "hub", "block",
-                         F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    placed = _in_block_pairs(own)
     rows = placed.join(signed.select("doc_id", "n_shingles", "signature").join(sets, "doc_id"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, group, hub, size, block = (table.column(c).to_numpy() for c in
-                                        ("doc_id", "group", "hub", "n_shingles", "block"))
+        ids, group, hub, size = (table.column(c).to_numpy() for c in ("doc_id", "group", "hub", "n_shingles"))
         values = _signature_array(table.column("signature"))
-        first = np.flatnonzero(block == table.column("i")[0].as_py())
-        second = np.flatnonzero(block == table.column("j")[0].as_py())
+        first, second = (np.flatnonzero(pc.equal(table.column("block"), table.column(c)[0])) for c in "ij")
         joined = _Joined(group, table.column("shingles").combine_chunks(), percent)
         found = []
         for low in range(0, len(first), 200):

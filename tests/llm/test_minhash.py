@@ -108,3 +108,20 @@ def test_null_and_repeated_ids_keep_one_of_each_group(spark):
     assert kept.columns == docs.columns
     assert sorted((r.text or "")[:2] for r in kept.collect()) == ["", "", "", "a0", "b0", "c0"]
     assert {r.doc_id for r in kept.collect() if (r.text or "").startswith("a0")} == {4}
+
+
+def test_rows_to_compare_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 10)
+
+    def placed(copies):
+        # one bucket with a large group and an outsider, and one without an outsider
+        own = spark.range(2 * copies + 1).selectExpr(
+            "id as doc_id", f"if(id <= {copies}, 1L, 2L) as bucket",
+            f"if(id = {copies}, id, if(id < {copies}, 0L, {copies} + 1L)) as `group`", "0L as hub")
+        return minhash._in_block_pairs(own)
+
+    few, many = placed(200).cache(), placed(800).cache()
+    assert {r.bucket for r in few.select("bucket").distinct().collect()} == {1}
+    # each copy meets the outsider once, and the outsider every block of copies
+    assert (few.count(), many.count()) == (200 + 1 + 20, 800 + 1 + 80)
+    assert few.where("group = 0").groupBy("doc_id").count().where("count <> 1").count() == 0
