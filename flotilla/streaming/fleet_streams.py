@@ -1,11 +1,11 @@
 """Streaming counters over the landing tables, kept exact under resends.
 
 Landing rows arrive as a stream (any micro-batch size). Per business id the
-stream keeps the current version in state (:mod:`latest_version`); version
-changes become signed rows, and each micro-batch folds its signed rows into
-a small aggregate table stored as one version per epoch (:mod:`versions`).
+stream keeps the current version beside its checkpoint (:mod:`latest_version`);
+version changes become signed rows, and each micro-batch folds its signed rows
+into a small aggregate table stored as one version per epoch (:mod:`versions`).
 The aggregate has one row per month and centre, so rewriting it per batch
-costs little, while the per-id state scales with the state store.
+costs little, while of the ids only changed ones are written.
 
 After all rows, the aggregate equals the batch report over the whole table.
 """
@@ -17,34 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flotilla.functions.columns import normalize_code, trim_spaces
-from flotilla.plans.fleet_models import stg_geo_distribution
+from flotilla.plans.fleet_models import LANDING_ORDER, stg_geo_distribution
 from flotilla.schemas import NO_OPERATOR, NO_TERRITORY
 from flotilla.streaming.latest_version import latest_version_deltas
 from flotilla.streaming.versions import read_latest, write_version
 
-ORDER = ["_ingested_us", "source_file", "source_row_number", "row_hash"]
 
-
-def _ordered(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("_ingested_us", F.unix_micros(F.col("ingested_at").cast("timestamp")))
-
-
-def assistance_deltas(landing_stream: DataFrame) -> DataFrame:
+def assistance_deltas(landing: DataFrame, root: str, epoch: int) -> DataFrame:
     """Signed (month, centre, status) rows as assistance ids change version."""
-    s = (_ordered(landing_stream)
-         .withColumn("_month", F.date_format(F.trunc("fecha_auxilio", "month"), "yyyy-MM-dd"))
-         .withColumn("_cedi", normalize_code("cedi"))
-         .withColumn("_estado", trim_spaces("estado")))
-    return latest_version_deltas(s, trim_spaces("auxilio_id"), ORDER,
-                                 ["_month", "_cedi", "_estado"])
+    rows = (landing.withColumn("_month", F.to_date(F.trunc("fecha_auxilio", "month")))
+                   .withColumn("_cedi", normalize_code("cedi"))
+                   .withColumn("_estado", trim_spaces("estado")))
+    return latest_version_deltas(rows, trim_spaces("auxilio_id"), LANDING_ORDER, ["_month", "_cedi", "_estado"],
+                                 root, epoch)
 
 
-def rental_deltas(landing_stream: DataFrame) -> DataFrame:
+def rental_deltas(landing: DataFrame, root: str, epoch: int) -> DataFrame:
     """Signed (month, cost) rows as rental ids change version."""
-    s = (_ordered(landing_stream)
-         .withColumn("_month", F.date_format(F.trunc("fecha_inicio", "month"), "yyyy-MM-dd"))
-         .withColumn("_costo", F.col("costo").cast("string")))
-    return latest_version_deltas(s, trim_spaces("alquiler_id"), ORDER, ["_month", "_costo"])
+    rows = (landing.withColumn("_month", F.to_date(F.trunc("fecha_inicio", "month")))
+                   .withColumn("_costo", F.col("costo").cast("decimal(18,2)")))
+    return latest_version_deltas(rows, trim_spaces("alquiler_id"), LANDING_ORDER, ["_month", "_costo"], root, epoch)
 
 
 def fold_assistance(previous: DataFrame | None, deltas: DataFrame, geo_stg: DataFrame) -> DataFrame:
@@ -55,7 +47,7 @@ def fold_assistance(previous: DataFrame | None, deltas: DataFrame, geo_stg: Data
     sign = F.col("sign").cast("long")
     batch = (deltas.where(F.col("_month").isNotNull())
              .join(geo, "_cedi", "left")
-             .select(F.to_date("_month").alias("assistance_month"), F.col("_cedi").alias("cedi"),
+             .select(F.col("_month").alias("assistance_month"), F.col("_cedi").alias("cedi"),
                      F.coalesce("territory", F.lit(NO_TERRITORY)).alias("territory"),
                      F.coalesce("logistic_operator", F.lit(NO_OPERATOR)).alias("logistic_operator"),
                      F.when(estado.isNotNull() & (estado != "cancelado"), sign).otherwise(0)
@@ -77,9 +69,9 @@ def fold_rental_cost(previous: DataFrame | None, deltas: DataFrame) -> DataFrame
     are all NULL reads NULL, as an exact decimal sum would.
     """
     sign = F.col("sign")
-    cost = F.col("_costo").cast("decimal(18,2)")
+    cost = F.col("_costo")
     batch = (deltas.where(F.col("_month").isNotNull())
-             .select(F.to_date("_month").alias("rental_month"),
+             .select(F.col("_month").alias("rental_month"),
                      (cost * sign).cast("decimal(38,2)").alias("cost_sum"),
                      F.when(cost.isNotNull(), sign).otherwise(0).cast("long").alias("cost_rows"),
                      sign.cast("long").alias("total_rentals")))
@@ -98,15 +90,16 @@ def rental_cost_result(agg: DataFrame) -> DataFrame:
                       .alias("monthly_cost_cop"), "total_rentals")
 
 
-def _start(deltas: DataFrame, fold, out_root: str, checkpoint: str, trigger: dict,
+def _start(landing_stream: DataFrame, deltas, fold, out_root: str, checkpoint: str, trigger: dict,
            name: str) -> StreamingQuery:
-    spark = deltas.sparkSession
+    spark = landing_stream.sparkSession
 
     def sink(batch: DataFrame, epoch: int) -> None:
         previous = read_latest(spark, out_root, before=epoch)
-        write_version(fold(previous, batch), out_root, epoch)
+        changes = deltas(batch, f"{checkpoint.rstrip('/')}/id_versions", epoch)
+        write_version(fold(previous, changes), out_root, epoch)
 
-    return (deltas.writeStream.outputMode("update").foreachBatch(sink)
+    return (landing_stream.writeStream.foreachBatch(sink)
                   .option("checkpointLocation", checkpoint).queryName(name)
                   .trigger(**trigger).start())
 
@@ -115,7 +108,7 @@ def start_net_assistance_stream(landing_stream: DataFrame, geo: DataFrame, out_r
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep net, cancelled and total assistance counts per month and centre current."""
     geo_stg = stg_geo_distribution(geo)
-    return _start(assistance_deltas(landing_stream),
+    return _start(landing_stream, assistance_deltas,
                   lambda prev, batch: fold_assistance(prev, batch, geo_stg),
                   out_root, checkpoint, trigger or {"availableNow": True}, "net_assistance")
 
@@ -123,7 +116,7 @@ def start_net_assistance_stream(landing_stream: DataFrame, geo: DataFrame, out_r
 def start_rental_cost_stream(landing_stream: DataFrame, out_root: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Keep monthly rental cost and count current as rental rows arrive."""
-    return _start(rental_deltas(landing_stream), fold_rental_cost, out_root, checkpoint,
+    return _start(landing_stream, rental_deltas, fold_rental_cost, out_root, checkpoint,
                   trigger or {"availableNow": True}, "rental_cost")
 
 

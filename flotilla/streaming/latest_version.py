@@ -1,122 +1,70 @@
-"""Keyed state that tracks the current version of each business id in a stream.
+"""The current version of each business id in a stream, kept in stored tables.
 
-Each id's winning version (greatest order tuple, NULL lowest) lives in
-Spark's state store. When a micro-batch brings a version that beats the
-stored one, the operator emits a retraction of the old version's values
-(sign -1) and the new version's values (sign +1); downstream aggregates
-add the signed rows, so a resend moves its counts instead of adding to them.
+An id's current version is its greatest by the order columns, NULL lowest.
+When a micro-batch brings a greater one, the values of the old version are
+taken back (sign -1) and those of the new one added (sign +1); aggregates add
+the signed rows, so a resend moves its counts instead of adding to them.
 
-Ids are hashed into ``BUCKETS`` groups and each group keeps a map from id to
-version (``transformWithStateInPandas`` with a map state, one state-store
-entry per id). The Python handler then runs once per bucket and micro-batch
-instead of once per id: the batch's winner per id is picked with one sort of
-the bucket's rows, and only those winners are looked up in state.
+Each micro-batch finds its changes with one join on the id and stores only
+them, in a table per epoch (:mod:`versions`). Every ``FULL_EPOCHS`` epochs one
+holds the versions of all ids, so a batch never reads more tables than that.
+A replayed epoch starts from the same tables and overwrites its own.
 
 Rows with a NULL id are not versions of anything: each one counts once, is
-never stored, and passes through with sign +1. They are spread over the
-buckets by a hash of their order columns, so they never pile into one task.
+never stored, and passes through with sign +1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-BUCKETS = 1024
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _clean(v):
-    """Python value of a pandas cell: NULL markers become None, numpy ints become int."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return int(v) if hasattr(v, "dtype") and v.dtype.kind in "iuf" else v
-
 
-def _order_key(values) -> tuple:
-    # greatest first with NULL lowest: a present value beats NULL
-    return tuple((0, 0) if v is None else (1, v) for v in values)
+from flotilla.streaming.versions import complete_epochs, read_version, write_version
 
+FULL_EPOCHS = 50
 
-class _LatestVersion(StatefulProcessor):
-    """Per bucket: keep id -> (order..., values...) and emit signed value rows."""
 
-    def __init__(self, n_order: int, n_values: int, state_schema: str) -> None:
-        # columns reach the handler as id, o0..o{n-1}, v0..v{m-1}
-        self.order_cols = [f"o{i}" for i in range(n_order)]
-        self.value_cols = [f"v{i}" for i in range(n_values)]
-        self.state_schema = state_schema
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getMapState("versions", "id string", self.state_schema)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
-                        timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        values = self.value_cols
-        out = [pdf.loc[pdf["id"].isna(), values].assign(sign=1)]
-        keyed = pdf[pdf["id"].notna()]
-        if len(keyed):
-            # the batch's winner per id: greatest order tuple, NULL last
-            winners = (keyed.sort_values(self.order_cols, ascending=False, na_position="last",
-                                         kind="stable")
-                            .drop_duplicates("id", keep="first"))
-            n_order = len(self.order_cols)
-            emitted = []
-            for rec in winners[["id"] + self.order_cols + values].itertuples(index=False,
-                                                                            name=None):
-                new = tuple(_clean(v) for v in rec[1:])
-                old = self.versions.getValue((rec[0],))
-                if old is not None:
-                    if _order_key(new[:n_order]) <= _order_key(old[:n_order]):
-                        continue
-                    emitted.append(list(old[n_order:]) + [-1])
-                emitted.append(list(new[n_order:]) + [1])
-                self.versions.updateValue((rec[0],), new)
-            if emitted:
-                out.append(pd.DataFrame(emitted, columns=values + ["sign"]))
-        result = pd.concat(out, ignore_index=True)
-        if len(result):
-            result["sign"] = result["sign"].astype("int32")
-            yield result
-
-    def close(self) -> None:
-        pass
-
-
-def use_rocksdb_state(spark) -> None:
-    """Keyed-state streams need the RocksDB state store; choose it unless already chosen."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+def _known_versions(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
+    """All versions stored before ``epoch``; an id that changed has several."""
+    epochs = [e for e in complete_epochs(spark, root) if e < epoch]
+    if not epochs:
+        if epoch:
+            raise RuntimeError(f"{root} holds no versions before epoch {epoch}; start with a new checkpoint and output")
+        return None
+    first = max(e for e in epochs if e % FULL_EPOCHS == 0)
+    return spark.read.parquet(*[f"{root}/epoch={e}" for e in epochs if e >= first])
 
 
-def latest_version_deltas(stream: DataFrame, key: Column, order_cols: list[str],
-                          value_cols: list[str]) -> DataFrame:
-    """Signed value rows (``value_cols`` plus ``sign``) as ids change version.
+def latest_version_deltas(batch: DataFrame, key: Column, order_cols: list[str], value_cols: list[str],
+                          root: str, epoch: int) -> DataFrame:
+    """Signed value rows (``value_cols`` plus ``sign``) for the ids whose version ``batch`` changes.
 
-    ``order_cols`` must be long or string columns; ``value_cols`` string
-    columns. Convert dates, timestamps and decimals to text or numbers first.
+    The new versions are stored below ``root`` as those of ``epoch``.
     """
-    use_rocksdb_state(stream.sparkSession)
-    bucket = F.pmod(F.coalesce(F.hash(key), F.hash(*[F.col(c) for c in order_cols])),
-                    F.lit(BUCKETS))
-    # plain positional names: the Python side does not keep names that start with "_"
-    keyed = stream.select(bucket.alias("bucket"), key.alias("id"),
-                          *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
-                          *[F.col(c).alias(f"v{i}") for i, c in enumerate(value_cols)])
-    order_types = {f.name: f.dataType.simpleString() for f in stream.schema.fields
-                   if f.name in order_cols}
-    state_schema = ", ".join(
-        [f"o{i} {'long' if order_types[c] in ('bigint', 'int') else 'string'}"
-         for i, c in enumerate(order_cols)] + [f"v{i} string" for i in range(len(value_cols))])
-    out_schema = ", ".join(f"v{i} string" for i in range(len(value_cols))) + ", sign int"
-    processor = _LatestVersion(len(order_cols), len(value_cols), state_schema)
-    signed = keyed.groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=out_schema, outputMode="Update",
-        timeMode="None")
-    return signed.select(*[F.col(f"v{i}").alias(c) for i, c in enumerate(value_cols)], "sign")
+    spark = batch.sparkSession
+    rows = batch.select(key.alias("id"), F.struct(*order_cols).alias("version"), F.struct(*value_cols).alias("value"))
+    found = (rows.where(F.col("id").isNotNull())
+                 .groupBy("id").agg(F.max(F.struct("version", "value")).alias("new")))
+    known = _known_versions(spark, root, epoch)
+    full = epoch % FULL_EPOCHS == 0
+    if known is None:
+        found = found.withColumn("old", F.when(F.lit(False), F.col("new")))
+    else:
+        found = (found.join(known.select("id", F.struct("version", "value").alias("old")), "id", "full" if full else "left")
+                      .groupBy("id").agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    resent = F.col("old").isNotNull()
+    changed = F.col("new").isNotNull() & (~resent | (F.col("new.version") > F.col("old.version")))
+    found = found.withColumn("changed", F.coalesce(changed, F.lit(False)))
+    current = F.when(F.col("changed"), F.col("new")).otherwise(F.col("old"))
+    stored = found.select("id", current["version"].alias("version"), current["value"].alias("value"), "changed",
+                          (F.col("changed") & resent).alias("resent"),
+                          F.when(F.col("changed"), F.col("old.value")).alias("old_value"))
+    write_version(stored if full else stored.where("changed"), root, epoch)
+    stored = read_version(spark, root, epoch)
+
+    def signed(some: DataFrame, value: str, sign: int) -> DataFrame:
+        return some.select(*[F.col(f"{value}.{c}").alias(c) for c in value_cols], F.lit(sign).alias("sign"))
+
+    return (signed(stored.where("changed"), "value", 1)
+            .unionByName(signed(stored.where("resent"), "old_value", -1))
+            .unionByName(signed(rows.where(F.col("id").isNull()), "value", 1)))
